@@ -1,0 +1,20 @@
+"""Each query with reference SQL returns the same rows as that SQL on DuckDB."""
+
+import pytest
+
+from starmart.plans import queries
+from starmart.plans.sql_reference import reference_names, reference_sql
+from tests.frames import assert_same
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_query_matches_reference_sql(spark, sf001, name):
+    df = getattr(queries, name)(spark, sf001)
+    assert_same(df, reference_sql(name), sf001)
+
+
+@pytest.mark.parametrize("name", ["fact_daily_bookings", "fact_flight_bookings", "dim_customers",
+                                  "latest_flight_bookings", "latest_hotel_bookings"])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(queries, name)(spark, odd)
+    assert_same(df, reference_sql(name), odd)
