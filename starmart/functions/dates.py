@@ -25,7 +25,7 @@ def strict_date(c, column_name: str) -> Column:
     than turning into NULL, whatever the session's ANSI setting.
     """
     text = _as_col(c).cast("string")
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     bad = text.isNotNull() & (parsed.isNull() | ~text.rlike(ISO_DATE_PATTERN))
     message = F.concat(F.lit(f"malformed date in column {column_name}: '"), text, F.lit("'"))
     return F.when(bad, F.raise_error(message).cast("date")).otherwise(parsed)

@@ -28,7 +28,9 @@ from starmart.functions import (
 from starmart.operators.dimensions import scd1_dimension
 from starmart.operators.lookups import calendar_lookup, dimension_lookup, inner_join as join_on_key
 from starmart.operators.lookups import role_playing_lookup as lookup_roles
-from starmart.plans import mart, reports
+from starmart.operators import aggregates, quality
+from starmart.operators import history as hist_ops
+from starmart.plans import checks, history, landing, mart, reports, schemas
 from starmart.session import fresh_dir, read_source
 from starmart.sources.tables import TableStore
 
@@ -258,3 +260,234 @@ def latest_flight_bookings(spark: SparkSession, root: str, n: int = 10) -> DataF
 
 def latest_hotel_bookings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return reports.latest_hotels(read_source(spark, root, "hotel_bookings"), n)
+
+
+# -- data checks ---------------------------------------------------------------------------
+def hotels_without_name(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(read_source(spark, root, "hotel"), "hotel_name")
+
+
+def repeated_hotel_trips(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(read_source(spark, root, "hotel_bookings"), "trip_id")
+
+
+def flight_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_key(read_source(spark, root, "flight_bookings"),
+                                     ["trip_id", "flight_number", "seat_number"])
+
+
+def flights_to_unknown_airports(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_key(read_source(spark, root, "flight_bookings"), "airport_dst",
+                                     read_source(spark, root, "airports"), "airport_id")
+
+
+def overlong_flight_texts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_max_length(read_source(spark, root, "flight_bookings"),
+                                    [c for t, c, _ in schemas.MAX_LENGTHS], 32)
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_source(spark, root, t) for t in schemas.SOURCE_TABLES}
+
+
+def source_contract_report(spark: SparkSession, root: str) -> DataFrame:
+    return checks.source_contract_report(_sources(spark, root))
+
+
+def mart_quality_report(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                        run_ts: dt.datetime | None = None) -> DataFrame:
+    """Build and store the mart, then run and store its 47 declared checks."""
+    from starmart.jobs.elt import build_mart, write_quality_report
+    store = TableStore(spark, fresh_dir(spark, "mart"))
+    build_mart(spark, store, _sources(spark, root), run_date, _ts(run_date, run_ts))
+    write_quality_report(store, fail_on_check=False)
+    return store.read("quality_report")
+
+
+def fact_daily_reconciliation(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                              run_ts: dt.datetime | None = None) -> DataFrame:
+    ts = _ts(run_date, run_ts)
+    flights, hotels = _flight_fact(spark, root, ts), _hotel_fact(spark, root, ts)
+    daily = mart.build_fact_daily_bookings(flights, hotels, _calendar(spark, run_date, ts),
+                                           mart.calendar_size(run_date))
+    return reports.daily_reconciliation(flights, hotels, daily)
+
+
+def unmatched_lookup_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and orphan references per fact and dimension role."""
+    src = _sources(spark, root)
+    flights = reports.unmatched_lookups(src["flight_bookings"], "fact_flight_bookings", {
+        "customer_id": (src["customers"], "customer_id"), "airline_id": (src["airlines"], "airline_id"),
+        "aircraft_id": (src["aircrafts"], "aircraft_id"), "airport_src": (src["airports"], "airport_id"),
+        "airport_dst": (src["airports"], "airport_id")})
+    hotels = reports.unmatched_lookups(src["hotel_bookings"], "fact_hotel_bookings", {
+        "customer_id": (src["customers"], "customer_id"), "hotel_id": (src["hotel"], "hotel_id")})
+    return flights.unionByName(hotels)
+
+
+def out_of_calendar_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    return reports.out_of_calendar(read_source(spark, root, "flight_bookings"), "flight", "departure_date",
+                                   run_date).unionByName(
+        reports.out_of_calendar(read_source(spark, root, "hotel_bookings"), "hotel", "check_in_date", run_date))
+
+
+def approx_distinct_keys(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Exact rows and approximate distinct non-NULL values of key columns."""
+    parts = []
+    for table, cols in (("flight_bookings", ("trip_id", "customer_id", "flight_number", "seat_number")),
+                        ("hotel_bookings", ("trip_id", "customer_id", "hotel_id"))):
+        df = read_source(spark, root, table)
+        one = df.agg(F.count(F.lit(1)).alias("rows"),
+                     *[F.approx_count_distinct(c, rsd).alias(f"d_{c}") for c in cols])
+        stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                               F.col(f"d_{c}").cast("double").alias("approx_distinct"))
+                                      for c in cols]))
+        parts.append(one.select(F.lit(table).alias("table_name"), "rows", stacked.alias("s"))
+                     .select("table_name", "s.column_name", "rows", "s.approx_distinct"))
+    return parts[0].unionByName(parts[1])
+
+
+def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each source table and data lines of each landed file."""
+    tables = aggregates.row_counts({t: read_source(spark, root, t) for t in schemas.SOURCE_TABLES})
+    files = (read_source(spark, root, "extract_lines").filter(F.col("line_no") > 0)
+             .groupBy(F.col("file_name").alias("name")).agg(F.count(F.lit(1)).alias("rows")))
+    return tables.unionByName(files)
+
+
+# -- landed files ------------------------------------------------------------------------------
+def landed_null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return landing.null_token_counts(read_source(spark, root, "extract_lines"))
+
+
+def landed_column_types(spark: SparkSession, root: str) -> DataFrame:
+    return landing.inferred_column_types(read_source(spark, root, "extract_lines"))
+
+
+def staged_hotel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return landing.typed_table_from_lines(read_source(spark, root, "extract_lines"), "hotel_bookings.csv",
+                                          "hotel_bookings")
+
+
+def landed_check_in_dates(spark: SparkSession, root: str) -> DataFrame:
+    return landing.check_in_dates_from_lines(read_source(spark, root, "extract_lines"))
+
+
+# -- type-2 history ----------------------------------------------------------------------------
+def hotel_snapshot_two_days(spark: SparkSession, root: str) -> DataFrame:
+    """Generic type-2 steps over hotel_extracts of 2025-01-10 and 2025-01-11."""
+    extracts = read_source(spark, root, "hotel_extracts")
+    store = TableStore(spark, fresh_dir(spark, "history"))
+    cols = [c for c in extracts.columns if c != "run_date"]
+    for day in (dt.date(2025, 1, 10), dt.date(2025, 1, 11)):
+        current = extracts.filter(F.col("run_date") == F.lit(day)).select(*cols)
+        history.advance(store, "hotel_history", current, "hotel_id", ("city", "country", "hotel_score"),
+                        history.snapshot_ts(day))
+    return store.read("hotel_history")
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, "history"))
+    return history.replay_history(store, "customer", read_source(spark, root, "customer_extracts"))
+
+
+def hotel_history(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, fresh_dir(spark, "history"))
+    return history.replay_history(store, "hotel", read_source(spark, root, "hotel_extracts"))
+
+
+def customer_country_as_of(spark: SparkSession, root: str,
+                           t: dt.datetime = dt.datetime(2025, 1, 9, 12, 0)) -> DataFrame:
+    return hist_ops.as_of(customer_history(spark, root), t).select("nk_customer_id", "customer_country",
+                                                                   "valid_from")
+
+
+def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    parts = []
+    for name, key in (("customer", "sk_customer_id"), ("hotel", "sk_hotel_id")):
+        h = customer_history(spark, root) if name == "customer" else hotel_history(spark, root)
+        checked = hist_ops.integrity_checks(h, key)
+        parts.append(checked.select(F.lit(name).alias("history"), "check_name", "failures",
+                                    (F.col("failures") == 0).alias("passed")))
+    return parts[0].unionByName(parts[1])
+
+
+def hotel_extract_changes(spark: SparkSession, root: str) -> DataFrame:
+    return hist_ops.classify_changes(read_source(spark, root, "hotel_extracts"), "hotel_id", "run_date",
+                                     ("city", "country", "hotel_score"), ("hotel_name", "hotel_address"))
+
+
+def snapshot_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Advance both histories, stored up to the day before, with ``run_date``'s extracts."""
+    from starmart.jobs.snapshot import snapshot_histories
+    store = TableStore(spark, fresh_dir(spark, "history"))
+    extracts = {"customer": read_source(spark, root, "customer_extracts"),
+                "hotel": read_source(spark, root, "hotel_extracts")}
+    for name, rows in extracts.items():
+        history.replay_history(store, name, rows, until=run_date - dt.timedelta(days=1))
+    current = {name: history.tracked_rows(name, rows.filter(F.col("run_date") == F.lit(run_date))
+                                          .drop("run_date"))
+               for name, rows in extracts.items()}
+    return snapshot_histories(store, current, history.snapshot_ts(run_date))
+
+
+# -- sinks, sources and jobs ---------------------------------------------------------------------
+def customers_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write customers twice to one CSV location and read it back."""
+    from starmart.sources.csv import csv_options
+    store = TableStore(spark, fresh_dir(spark, "csv"), fmt="csv", options=csv_options())
+    customers = read_source(spark, root, "customers")
+    store.replace("customers", customers)
+    store.replace("customers", customers)
+    return store.read("customers")
+
+
+def customer_trips_in_period(spark: SparkSession, root: str, cid: int = 1000001,
+                             date_from: dt.date = dt.date(2024, 1, 1),
+                             date_to: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """A customer's flight bookings between two dates, parameters bound by name."""
+    from starmart.sources.statements import parameterized_query
+    sql = ("SELECT trip_id, flight_number, departure_date, travel_class, seat_number, price FROM {bookings} "
+           "WHERE customer_id = :cid AND departure_date BETWEEN :date_from AND :date_to")
+    return parameterized_query(spark, sql, {"cid": cid, "date_from": date_from, "date_to": date_to},
+                               bookings=read_source(spark, root, "flight_bookings"))
+
+
+def source_database(spark: SparkSession, root: str):
+    """The seven source tables exposed as a catalog database (no copy)."""
+    from starmart.sources.catalog import register_parquet_tables
+    import uuid
+    name = f"travel_source_{uuid.uuid4().hex[:8]}"
+    location = fresh_dir(spark, "catalog")
+    tables = {t: f"{root.rstrip('/')}/{t}.parquet" for t in schemas.SOURCE_TABLES}
+    return register_parquet_tables(spark, name, location, tables)
+
+
+def extract_schema(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Land every table of the source database as CSV under the run date."""
+    from starmart.jobs.elt import land_tables, landed_counts, landing_store
+    source = source_database(spark, root)
+    store = landing_store(spark, fresh_dir(spark, "landing"), run_date)
+    names = land_tables(source, store)
+    return landed_counts(store, names)
+
+
+def mart_build(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+               run_ts: dt.datetime | None = None) -> DataFrame:
+    """Write the nine mart tables from the source tables; their row counts."""
+    from starmart.jobs.elt import build_mart, stored_counts
+    store = TableStore(spark, fresh_dir(spark, "mart"))
+    names = build_mart(spark, store, _sources(spark, root), run_date, _ts(run_date, run_ts))
+    return stored_counts([(store, names)])
+
+
+def elt_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, run_ts: dt.datetime | None = None,
+            fail_on_check: bool = False) -> DataFrame:
+    """The daily job over the source database; stored tables and row counts.
+
+    The test tables carry deliberate defects, so checks are reported without
+    failing the run unless ``fail_on_check``.
+    """
+    from starmart.jobs.elt import elt_job as run
+    return run(spark, source_database(spark, root), run_date, _ts(run_date, run_ts),
+               fresh_dir(spark, "elt"), fail_on_check=fail_on_check)
