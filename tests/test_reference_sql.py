@@ -13,8 +13,12 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert_same(df, reference_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["fact_daily_bookings", "fact_flight_bookings", "dim_customers",
-                                  "latest_flight_bookings", "latest_hotel_bookings"])
+# The odd tables' landed lines are those of the regular tables, so the law
+# "staged file equals hotel_bookings" is not expected to hold there.
+ODD_SKIP = {"staged_hotel_bookings"}
+
+
+@pytest.mark.parametrize("name", [n for n in reference_names() if n not in ODD_SKIP])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
     assert_same(df, reference_sql(name), odd)
