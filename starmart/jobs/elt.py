@@ -15,8 +15,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.operators.aggregates import row_counts
 from starmart.plans import checks, mart
 from starmart.plans.schemas import SOURCE_SCHEMAS, source_schema
 from starmart.sources.csv import NULL_TOKENS, apply_declared_types, csv_options, read_csv
@@ -56,17 +56,30 @@ def landing_store(spark: SparkSession, landing_root: str, run_date: dt.date,
                       options=csv_options(multi_line))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the cluster has cores.
+
+    Landed files are read one task per file (quoted line breaks forbid
+    splitting them), so a source that arrives as a single partition would
+    otherwise be parsed and typed by one task.  Large sources already come
+    in many partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None) -> list[str]:
     """Land every table the source lists as headed CSV; returns the names."""
     names = source.list_tables()
     for name in names:
-        _replace(store, name, lambda n=name: source.read(n), tag)
+        _replace(store, name, lambda n=name: spread(source.read(n)), tag)
     return names
 
 
 def landed_counts(store: TableStore, names) -> DataFrame:
-    """Data lines of each landed table, read back from the CSV."""
-    return row_counts({n: store.read(n) for n in names}, "table_name", "rows")
+    """Data lines written for each landed table (counted by the writing job)."""
+    rows = [(n, store.rows(n)) for n in names]
+    return store.spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 # -- staging -------------------------------------------------------------------------------------
@@ -96,11 +109,14 @@ def landed_entries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 
 def read_landed_typed(spark: SparkSession, paths: list[str], table: str,
                       tokens=NULL_TOKENS, multi_line: bool = True) -> DataFrame:
-    """A landed table read as text, NULL tokens removed, declared types applied."""
-    texts = read_csv(spark, paths, multi_line=multi_line)
+    """A landed table read as text, NULL tokens removed, declared types applied.
+
+    The text is read with the declared column names, and the reader checks
+    each file's header against them.
+    """
     schema = source_schema(table)
-    if texts.columns != schema.fieldNames():
-        raise ValueError(f"landed {table}: header {texts.columns} is not {schema.fieldNames()}")
+    as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    texts = read_csv(spark, paths, as_text, multi_line=multi_line)
     return apply_declared_types(texts, schema, tokens)
 
 
@@ -143,11 +159,13 @@ def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, Data
     for name, (source, _, _) in mart.DIMENSIONS.items():
         _replace(store, name, lambda n=name, s=source: mart.build_dimension(n, staged[s], run_ts), tag)
     _replace(store, "dim_date", lambda: mart.build_calendar(spark, run_date, run_ts), tag)
+    def dim_rows():
+        return {n: store.rows(n) for n in mart.DIMENSIONS}
     _replace(store, "fact_flight_bookings", lambda: mart.build_fact_flight_bookings(
         staged["flight_bookings"], store.read("dim_customers"), store.read("dim_airlines"),
-        store.read("dim_aircrafts"), store.read("dim_airports")), tag)
+        store.read("dim_aircrafts"), store.read("dim_airports"), dim_rows()), tag)
     _replace(store, "fact_hotel_bookings", lambda: mart.build_fact_hotel_bookings(
-        staged["hotel_bookings"], store.read("dim_customers"), store.read("dim_hotels")), tag)
+        staged["hotel_bookings"], store.read("dim_customers"), store.read("dim_hotels"), dim_rows()), tag)
     _replace(store, "fact_daily_bookings", lambda: mart.build_fact_daily_bookings(
         store.read("fact_flight_bookings"), store.read("fact_hotel_bookings"), store.read("dim_date"),
         mart.calendar_size(run_date)), tag)
@@ -169,12 +187,17 @@ def write_quality_report(store: TableStore, tag: Mapping[str, str] | None = None
 
 
 def stored_counts(stores_and_names) -> DataFrame:
-    """(table_name, row_count) of every stored table, in one plan."""
-    tables = {}
+    """(table_name, row_count) of every stored table.
+
+    The counts are those observed by the jobs that wrote the current
+    versions, read from the commit log (one small row per table).
+    """
+    spark = None
+    rows = []
     for store, names in stores_and_names:
-        for n in names:
-            tables[n] = store.read(n)
-    return row_counts(tables, "table_name", "row_count")
+        spark = store.spark
+        rows += [(n, store.rows(n)) for n in names]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def elt_job(spark: SparkSession, source, run_date: dt.date, run_ts: dt.datetime, root: str,

@@ -19,21 +19,24 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count is an exact bound taken before the join is planned; above it
-    the frame is returned unhinted and joined by shuffle.
+    ``known_rows`` is an exact count already at hand (a stored table's count
+    recorded when it was written); otherwise the rows are counted, stopping
+    past the bound.  Above the bound the frame is returned unhinted and
+    joined by shuffle.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def dimension_lookup(fact: DataFrame, dim: DataFrame, fact_col: str, nk_col: str, sk_col: str,
-                     out_col: str | None = None,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     out_col: str | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                     dim_rows: int | None = None) -> DataFrame:
     """Add the dimension's surrogate key to each fact row (left join).
 
     Rows whose ``fact_col`` is NULL or names no dimension row get a NULL key;
@@ -43,19 +46,20 @@ def dimension_lookup(fact: DataFrame, dim: DataFrame, fact_col: str, nk_col: str
     out_col = out_col or sk_col
     nk_tmp = f"__nk_{out_col}"
     keys = dim.select(F.col(nk_col).alias(nk_tmp), F.col(sk_col).alias(out_col))
-    keys = checked_broadcast(keys, broadcast_rows)
+    keys = checked_broadcast(keys, broadcast_rows, dim_rows)
     return fact.join(keys, fact[fact_col] == keys[nk_tmp], "left").drop(nk_tmp)
 
 
 def role_playing_lookup(fact: DataFrame, dim: DataFrame, roles: Mapping[str, str], nk_col: str,
-                        sk_col: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        sk_col: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                        dim_rows: int | None = None) -> DataFrame:
     """Look one dimension up once per role, e.g. origin and destination.
 
     ``roles`` maps each fact column to the name of its surrogate-key column.
     Each role is an independent lookup; the dimension is size-checked once.
     """
     keys = dim.select(F.col(nk_col).alias("__nk"), F.col(sk_col).alias("__sk"))
-    keys = checked_broadcast(keys, broadcast_rows)
+    keys = checked_broadcast(keys, broadcast_rows, dim_rows)
     out = fact
     for fact_col, out_col in roles.items():
         role_keys = keys.select(F.col("__nk").alias(f"__nk_{out_col}"), F.col("__sk").alias(out_col))

@@ -8,6 +8,7 @@ audit columns, so a rebuild with the same arguments gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,30 +68,40 @@ def calendar_size(run_date: dt.date) -> int:
 
 
 def build_fact_flight_bookings(flights: DataFrame, dim_customers: DataFrame, dim_airlines: DataFrame,
-                               dim_aircrafts: DataFrame, dim_airports: DataFrame) -> DataFrame:
+                               dim_aircrafts: DataFrame, dim_airports: DataFrame,
+                               dim_rows: Mapping[str, int] | None = None) -> DataFrame:
     """The 13 booking columns plus five surrogate keys, one row per booking row.
 
     Aircraft, airline and airport dimensions are small and broadcast after a
     size check; the customer dimension grows with the business and is
     broadcast only while it stays under the bound, else shuffle-joined.
+    ``dim_rows`` gives known dimension row counts (by dimension name), which
+    spares the counting.
     """
+    known = dict(dim_rows or {})
     fact = flights.select(*FLIGHT_COLUMNS)
-    fact = dimension_lookup(fact, dim_airlines, "airline_id", "nk_airline_id", "sk_airline_id")
-    fact = dimension_lookup(fact, dim_aircrafts, "aircraft_id", "nk_aircraft_id", "sk_aircraft_id")
+    fact = dimension_lookup(fact, dim_airlines, "airline_id", "nk_airline_id", "sk_airline_id",
+                            dim_rows=known.get("dim_airlines"))
+    fact = dimension_lookup(fact, dim_aircrafts, "aircraft_id", "nk_aircraft_id", "sk_aircraft_id",
+                            dim_rows=known.get("dim_aircrafts"))
     fact = role_playing_lookup(fact, dim_airports, {"airport_src": "sk_airport_src",
                                                     "airport_dst": "sk_airport_dst"},
-                               "nk_airport_id", "sk_airport_id")
-    fact = dimension_lookup(fact, dim_customers, "customer_id", "nk_customer_id", "sk_customer_id")
+                               "nk_airport_id", "sk_airport_id", dim_rows=known.get("dim_airports"))
+    fact = dimension_lookup(fact, dim_customers, "customer_id", "nk_customer_id", "sk_customer_id",
+                            dim_rows=known.get("dim_customers"))
     return fact.select(*FLIGHT_COLUMNS, "sk_customer_id", "sk_airline_id", "sk_aircraft_id",
                        "sk_airport_src", "sk_airport_dst")
 
 
-def build_fact_hotel_bookings(hotels: DataFrame, dim_customers: DataFrame,
-                              dim_hotels: DataFrame) -> DataFrame:
+def build_fact_hotel_bookings(hotels: DataFrame, dim_customers: DataFrame, dim_hotels: DataFrame,
+                              dim_rows: Mapping[str, int] | None = None) -> DataFrame:
     """The 7 booking columns plus customer and hotel surrogate keys."""
+    known = dict(dim_rows or {})
     fact = hotels.select(*HOTEL_COLUMNS)
-    fact = dimension_lookup(fact, dim_hotels, "hotel_id", "nk_hotel_id", "sk_hotel_id")
-    fact = dimension_lookup(fact, dim_customers, "customer_id", "nk_customer_id", "sk_customer_id")
+    fact = dimension_lookup(fact, dim_hotels, "hotel_id", "nk_hotel_id", "sk_hotel_id",
+                            dim_rows=known.get("dim_hotels"))
+    fact = dimension_lookup(fact, dim_customers, "customer_id", "nk_customer_id", "sk_customer_id",
+                            dim_rows=known.get("dim_customers"))
     return fact.select(*HOTEL_COLUMNS, "sk_customer_id", "sk_hotel_id")
 
 

@@ -424,7 +424,7 @@ def snapshot_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -
     extracts = {"customer": read_source(spark, root, "customer_extracts"),
                 "hotel": read_source(spark, root, "hotel_extracts")}
     for name, rows in extracts.items():
-        history.replay_history(store, name, rows, until=run_date - dt.timedelta(days=1))
+        history.backfill_history(store, name, rows, until=run_date - dt.timedelta(days=1))
     current = {name: history.tracked_rows(name, rows.filter(F.col("run_date") == F.lit(run_date))
                                           .drop("run_date"))
                for name, rows in extracts.items()}

@@ -8,7 +8,9 @@ Each table is a folder of immutable data segments plus a commit log::
 A write first stores a new segment with Spark, and only after that job has
 succeeded creates the next log entry, which names the segments that make up
 the new version (the new one alone for a replace, the previous ones plus the
-new one for an append).  Readers take the highest log entry, so they see the
+new one for an append).  The number of rows written is observed by the write
+job itself and recorded in the entry, so a table's row count is known
+without reading it again.  Readers take the highest log entry, so they see the
 old table or the new one, never a mix, and a failed or interrupted write
 leaves the previous version in full.  Nothing is deleted: superseded
 segments stay until an operator removes them.  One writer per table is
@@ -22,7 +24,8 @@ import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG_DIR = "_log"
@@ -89,8 +92,8 @@ class TableStore:
 
     # -- writing --------------------------------------------------------------
     def _commit(self, name: str, segments: list[str], schema: StructType, tag: Mapping | None,
-                number: int) -> dict:
-        entry = {"version": number, "segments": segments, "format": self.fmt,
+                number: int, rows: int) -> dict:
+        entry = {"version": number, "segments": segments, "format": self.fmt, "rows": rows,
                  "options": self.options, "schema": schema.json(), "tag": dict(tag or {})}
         out = self._fs.create(self._Path(f"{self._log_path(name)}/{number:012d}.json"), False)
         try:
@@ -99,18 +102,20 @@ class TableStore:
             out.close()
         return entry
 
-    def _write_segment(self, name: str, df: DataFrame, number: int) -> str:
+    def _write_segment(self, name: str, df: DataFrame, number: int) -> tuple[str, int]:
         segment = f"_seg-{number:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        writer = counted.write.mode("errorifexists").format(self.fmt).options(**self.options)
         writer.save(f"{self.table_path(name)}/{segment}")
-        return segment
+        return segment, int(observed.get["rows"])
 
     def replace(self, name: str, df: DataFrame, tag: Mapping | None = None) -> dict:
         """Make ``df`` the new content of ``name`` (created if absent)."""
         numbers = self._log_numbers(name)
         number = numbers[-1] + 1 if numbers else 1
-        segment = self._write_segment(name, df, number)
-        return self._commit(name, [segment], df.schema, tag, number)
+        segment, rows = self._write_segment(name, df, number)
+        return self._commit(name, [segment], df.schema, tag, number, rows)
 
     def append(self, name: str, df: DataFrame, tag: Mapping | None = None) -> dict:
         """Add the rows of ``df`` to ``name`` by column name; nothing is deduplicated.
@@ -127,8 +132,15 @@ class TableStore:
             raise ValueError(f"append to {name}: columns differ from the table: {sorted(missing)}")
         aligned = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         number = prev["version"] + 1
-        segment = self._write_segment(name, aligned, number)
-        return self._commit(name, prev["segments"] + [segment], schema, tag, number)
+        segment, rows = self._write_segment(name, aligned, number)
+        return self._commit(name, prev["segments"] + [segment], schema, tag, number, prev["rows"] + rows)
+
+    def rows(self, name: str) -> int:
+        """Rows of the current version of ``name``, as counted when written."""
+        entry = self.latest(name)
+        if entry is None:
+            raise FileNotFoundError(f"no committed table {name} under {self.root}")
+        return int(entry["rows"])
 
     # -- reading --------------------------------------------------------------
     def read_entry(self, name: str, entry: dict) -> DataFrame:
