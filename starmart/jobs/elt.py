@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.operators.partitioning import spread
 from starmart.plans import checks, mart
 from starmart.plans.schemas import SOURCE_SCHEMAS, source_schema
 from starmart.sources.csv import NULL_TOKENS, apply_declared_types, csv_options, read_csv
@@ -56,20 +57,12 @@ def landing_store(spark: SparkSession, landing_root: str, run_date: dt.date,
                       options=csv_options(multi_line))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer partitions than the cluster has cores.
+def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None) -> list[str]:
+    """Land every table the source lists as headed CSV; returns the names.
 
     Landed files are read one task per file (quoted line breaks forbid
-    splitting them), so a source that arrives as a single partition would
-    otherwise be parsed and typed by one task.  Large sources already come
-    in many partitions and are left alone.
+    splitting them), so a source read as a single partition is spread first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None) -> list[str]:
-    """Land every table the source lists as headed CSV; returns the names."""
     names = source.list_tables()
     for name in names:
         _replace(store, name, lambda n=name: spread(source.read(n)), tag)

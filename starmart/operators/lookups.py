@@ -34,6 +34,22 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_counts(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, int]:
+    """Row counts of several frames in one job, each capped at ``max_rows + 1``.
+
+    Enough to decide which of them may be broadcast, without counting a
+    large one to the end.
+    """
+    if not frames:
+        return {}
+    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: r["n"] for r in union.collect()}
+
+
 def dimension_lookup(fact: DataFrame, dim: DataFrame, fact_col: str, nk_col: str, sk_col: str,
                      out_col: str | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                      dim_rows: int | None = None) -> DataFrame:

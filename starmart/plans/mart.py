@@ -21,7 +21,8 @@ from starmart.operators.dimensions import (
     calendar_dimension,
     scd1_dimension,
 )
-from starmart.operators.lookups import dimension_lookup, drill_across, role_playing_lookup
+from starmart.operators.lookups import bounded_counts, dimension_lookup, drill_across, role_playing_lookup
+from starmart.operators.partitioning import spread
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 11)
 
@@ -75,11 +76,12 @@ def build_fact_flight_bookings(flights: DataFrame, dim_customers: DataFrame, dim
     Aircraft, airline and airport dimensions are small and broadcast after a
     size check; the customer dimension grows with the business and is
     broadcast only while it stays under the bound, else shuffle-joined.
-    ``dim_rows`` gives known dimension row counts (by dimension name), which
-    spares the counting.
+    ``dim_rows`` gives known dimension row counts (by dimension name);
+    without it the four dimensions are counted together in one job.
     """
-    known = dict(dim_rows or {})
-    fact = flights.select(*FLIGHT_COLUMNS)
+    known = dict(dim_rows or bounded_counts({"dim_airlines": dim_airlines, "dim_aircrafts": dim_aircrafts,
+                                             "dim_airports": dim_airports, "dim_customers": dim_customers}))
+    fact = spread(flights.select(*FLIGHT_COLUMNS))
     fact = dimension_lookup(fact, dim_airlines, "airline_id", "nk_airline_id", "sk_airline_id",
                             dim_rows=known.get("dim_airlines"))
     fact = dimension_lookup(fact, dim_aircrafts, "aircraft_id", "nk_aircraft_id", "sk_aircraft_id",
@@ -96,8 +98,8 @@ def build_fact_flight_bookings(flights: DataFrame, dim_customers: DataFrame, dim
 def build_fact_hotel_bookings(hotels: DataFrame, dim_customers: DataFrame, dim_hotels: DataFrame,
                               dim_rows: Mapping[str, int] | None = None) -> DataFrame:
     """The 7 booking columns plus customer and hotel surrogate keys."""
-    known = dict(dim_rows or {})
-    fact = hotels.select(*HOTEL_COLUMNS)
+    known = dict(dim_rows or bounded_counts({"dim_hotels": dim_hotels, "dim_customers": dim_customers}))
+    fact = spread(hotels.select(*HOTEL_COLUMNS))
     fact = dimension_lookup(fact, dim_hotels, "hotel_id", "nk_hotel_id", "sk_hotel_id",
                             dim_rows=known.get("dim_hotels"))
     fact = dimension_lookup(fact, dim_customers, "customer_id", "nk_customer_id", "sk_customer_id",
