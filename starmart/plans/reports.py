@@ -69,27 +69,34 @@ def daily_reconciliation(fact_flights: DataFrame, fact_hotels: DataFrame, daily:
 def unmatched_lookups(fact: DataFrame, fact_name: str, roles: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per role: fact rows with a NULL reference and with an orphan reference.
 
-    The fact is first reduced to one row per distinct reference value with
-    its row count (partial aggregation, so a hot value is one row), and only
-    those distinct values meet the dimension keys.
+    One pass over the fact: each row becomes (role, value) pairs, reduced to
+    one row per distinct pair with its count (partial aggregation, so a hot
+    value is one row per partition); only those distinct values meet the
+    dimensions' keys.
     """
-    parts = []
+    names = list(roles)
+    pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).cast("string").alias("v"))
+                                for r in names]))
+    counted = (fact.select(pairs.alias("p")).select("p.*")
+               .groupBy("role", "v").agg(F.count(F.lit(1)).alias("n")))
+    keys = None
     for role, (dim, key) in roles.items():
-        counted = fact.groupBy(F.col(role).alias("__ref")).agg(F.count(F.lit(1)).alias("__n"))
-        keys = dim.select(F.col(key).alias("__key")).distinct()
-        marked = counted.join(keys, counted["__ref"] == keys["__key"], "left")
-        parts.append(marked.agg(
-            F.sum(F.when(F.col("__ref").isNull(), F.col("__n")).otherwise(0)).alias("null_reference"),
-            F.sum(F.when(F.col("__ref").isNotNull() & F.col("__key").isNull(), F.col("__n"))
-                  .otherwise(0)).alias("orphan_reference"),
-            F.sum("__n").alias("rows"),
-        ).select(F.lit(fact_name).alias("fact_name"), F.lit(role).alias("role"),
-                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                   for c in ("null_reference", "orphan_reference", "rows")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        one = dim.select(F.lit(role).alias("role"), F.col(key).cast("string").alias("v"))
+        keys = one if keys is None else keys.unionByName(one)
+    keys = keys.filter(F.col("v").isNotNull()).distinct().withColumn("known", F.lit(True))
+    marked = counted.join(keys, ["role", "v"], "left")
+    totals = marked.groupBy("role").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_reference"),
+        F.sum(F.when(F.col("v").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0))
+        .alias("orphan_reference"),
+        F.sum("n").alias("rows"))
+    # Every role is reported, also for an empty fact.
+    spark = fact.sparkSession
+    role_list = spark.createDataFrame([(r,) for r in names], "role string")
+    out = role_list.join(totals, "role", "left")
+    return out.select(F.lit(fact_name).alias("fact_name"), "role",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("null_reference", "orphan_reference", "rows")])
 
 
 def out_of_calendar(bookings: DataFrame, side: str, date_col: str, run_date: dt.date,
