@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python versions."""
+"""Queries without expected-result SQL, checked against brute-force Python versions."""
 
 import csv
 import io
