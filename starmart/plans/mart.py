@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import coalesce_default
+from starmart.functions import coalesce_default, exact_rounded_avg
 from starmart.operators.aggregates import daily_metrics
 from starmart.operators.dimensions import (
     CALENDAR_START,
@@ -21,7 +21,13 @@ from starmart.operators.dimensions import (
     calendar_dimension,
     scd1_dimension,
 )
-from starmart.operators.lookups import bounded_counts, dimension_lookup, drill_across, role_playing_lookup
+from starmart.operators.lookups import (
+    bounded_counts,
+    calendar_lookup,
+    dimension_lookup,
+    drill_across,
+    role_playing_lookup,
+)
 from starmart.operators.partitioning import spread
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 11)
@@ -150,3 +156,34 @@ def build_fact_daily_bookings(fact_flights: DataFrame, fact_hotels: DataFrame, c
     flights = build_daily_flight_metrics(fact_flights, calendar, calendar_rows)
     hotels = build_daily_hotel_metrics(fact_hotels, calendar, calendar_rows)
     return fill_daily(build_drill_across(flights, hotels))
+
+
+def _monthly_side(fact: DataFrame, calendar: DataFrame, date_col: str, side: str,
+                  calendar_rows: int | None) -> DataFrame:
+    keyed = calendar_lookup(fact.select(date_col, "price"), calendar, date_col, calendar_rows=calendar_rows)
+    return keyed.groupBy(F.year("date_id").cast("int").alias("year"),
+                         F.month("date_id").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias(f"total_{side}_bookings"), exact_rounded_avg("price").alias(f"avg_{side}_price"))
+
+
+def build_monthly_bookings(fact_flights: DataFrame, fact_hotels: DataFrame, calendar: DataFrame,
+                           calendar_rows: int | None = None) -> DataFrame:
+    """Per calendar month: flight departures and hotel check-ins with exact averages.
+
+    The monthly roll-up of the daily fact, computed from the booking facts
+    (an average of daily averages would weight days wrongly).  Days outside
+    the calendar form one NULL month per side, which never pair; a missing
+    side counts 0 with average 0.00.
+    """
+    from decimal import Decimal
+    f = _monthly_side(fact_flights, calendar, "departure_date", "flight", calendar_rows)
+    h = _monthly_side(fact_hotels, calendar, "check_in_date", "hotel", calendar_rows)
+    h = h.withColumnRenamed("year", "h_year").withColumnRenamed("month", "h_month")
+    joined = f.join(h, (f["year"] == h["h_year"]) & (f["month"] == h["h_month"]), "full")
+    zero = F.lit(Decimal("0.00")).cast("decimal(18,2)")
+    return joined.select(
+        F.coalesce("year", "h_year").alias("year"), F.coalesce("month", "h_month").alias("month"),
+        F.coalesce("total_flight_bookings", F.lit(0)).cast("bigint").alias("total_flight_bookings"),
+        F.coalesce("total_hotel_bookings", F.lit(0)).cast("bigint").alias("total_hotel_bookings"),
+        F.coalesce("avg_flight_price", zero).alias("avg_flight_price"),
+        F.coalesce("avg_hotel_price", zero).alias("avg_hotel_price"))

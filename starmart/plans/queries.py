@@ -200,6 +200,15 @@ def fact_daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_
     return store.read("fact_daily_bookings")
 
 
+def monthly_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                     run_ts: dt.datetime | None = None) -> DataFrame:
+    """Monthly roll-up of flight departures and hotel check-ins over the calendar."""
+    ts = _ts(run_date, run_ts)
+    return mart.build_monthly_bookings(read_source(spark, root, "flight_bookings"),
+                                       read_source(spark, root, "hotel_bookings"), _calendar(spark, run_date, ts),
+                                       mart.calendar_size(run_date))
+
+
 def daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     """The daily fact as a lazy plan over the sources, nothing stored."""
