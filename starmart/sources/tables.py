@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +92,13 @@ class TableStore:
 
     # -- writing --------------------------------------------------------------
     def _commit(self, name: str, segments: list[str], schema: StructType, tag: Mapping | None,
-                number: int, rows: int) -> dict:
+                number: int, rows: int, roles: Mapping[str, str] | None = None,
+                segment_rows: Mapping[str, int] | None = None) -> dict:
         entry = {"version": number, "segments": segments, "format": self.fmt, "rows": rows,
                  "options": self.options, "schema": schema.json(), "tag": dict(tag or {})}
+        if roles is not None:
+            entry["roles"] = dict(roles)
+            entry["segment_rows"] = dict(segment_rows or {})
         out = self._fs.create(self._Path(f"{self._log_path(name)}/{number:012d}.json"), False)
         try:
             out.write(bytearray(json.dumps(entry).encode("utf-8")))
@@ -135,6 +139,61 @@ class TableStore:
         segment, rows = self._write_segment(name, aligned, number)
         return self._commit(name, prev["segments"] + [segment], schema, tag, number, prev["rows"] + rows)
 
+    def replace_parts(self, name: str, df: DataFrame, role_col: str, roles: Sequence[str],
+                      keep_roles: Sequence[str] = (), tag: Mapping | None = None) -> dict:
+        """Write ``df`` split by ``role_col`` and keep earlier parts of some roles.
+
+        The new rows go into one segment, one sub-folder per role (the value
+        of ``role_col``, which is not stored); the new version is those parts
+        plus the current version's segments whose role is in ``keep_roles``.
+        This lets a table grow by rewriting only part of it, e.g. a history
+        that appends closed versions and rewrites only its open ones.
+        """
+        prev = self.latest(name)
+        number = prev["version"] + 1 if prev else 1
+        segment = f"_seg-{number:012d}-{uuid.uuid4().hex[:8]}"
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(observed, *[F.count_if(F.col(role_col) == F.lit(r)).alias(r) for r in roles])
+        (counted.write.mode("errorifexists").format(self.fmt).options(**self.options)
+         .partitionBy(role_col).save(f"{self.table_path(name)}/{segment}"))
+        counts = observed.get
+        kept, kept_roles, kept_rows = [], {}, {}
+        if prev is not None:
+            prev_roles = prev.get("roles", {})
+            prev_rows = prev.get("segment_rows", {})
+            for seg in prev["segments"]:
+                if prev_roles.get(seg) in keep_roles:
+                    kept.append(seg)
+                    kept_roles[seg] = prev_roles[seg]
+                    kept_rows[seg] = prev_rows.get(seg, 0)
+        new = {}
+        for r in roles:
+            part = f"{segment}/{role_col}={r}"
+            if counts[r] and self._fs.exists(self._Path(f"{self.table_path(name)}/{part}")):
+                new[part] = r
+                kept_rows[part] = int(counts[r])
+        schema = StructType([f for f in df.schema.fields if f.name != role_col])
+        if not new and not kept:
+            # Keep an empty part so the table exists with its schema.
+            empty = f"{segment}/empty"
+            df.drop(role_col).limit(0).write.format(self.fmt).options(**self.options).save(
+                f"{self.table_path(name)}/{empty}")
+            new[empty] = roles[0]
+            kept_rows[empty] = 0
+        segments = kept + list(new)
+        return self._commit(name, segments, schema, tag, number, sum(kept_rows.values()),
+                            {**kept_roles, **new}, kept_rows)
+
+    def role_rows(self, name: str, role: str) -> int:
+        """Rows of the current version's parts with ``role``."""
+        entry = self.latest(name)
+        roles, rows = entry.get("roles", {}), entry.get("segment_rows", {})
+        return sum(int(rows.get(s, 0)) for s in entry["segments"] if roles.get(s) == role)
+
+    def has_roles(self, name: str) -> bool:
+        entry = self.latest(name)
+        return entry is not None and "roles" in entry
+
     def rows(self, name: str) -> int:
         """Rows of the current version of ``name``, as counted when written."""
         entry = self.latest(name)
@@ -143,18 +202,23 @@ class TableStore:
         return int(entry["rows"])
 
     # -- reading --------------------------------------------------------------
-    def read_entry(self, name: str, entry: dict) -> DataFrame:
+    def read_entry(self, name: str, entry: dict, roles: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(entry["schema"]))
-        paths = [f"{self.table_path(name)}/{s}" for s in entry["segments"]]
+        segments = entry["segments"]
+        if roles is not None:
+            segments = [s for s in segments if entry.get("roles", {}).get(s) in roles]
+        if not segments:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.table_path(name)}/{s}" for s in segments]
         reader = self.spark.read.format(entry["format"]).options(**entry["options"]).schema(schema)
         return reader.load(paths)
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of ``name``."""
+    def read(self, name: str, roles: Sequence[str] | None = None) -> DataFrame:
+        """The current version of ``name`` (only its parts with ``roles``, if given)."""
         entry = self.latest(name)
         if entry is None:
             raise FileNotFoundError(f"no committed table {name} under {self.root}")
-        return self.read_entry(name, entry)
+        return self.read_entry(name, entry, roles)
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """An earlier (or the current) version of ``name``."""

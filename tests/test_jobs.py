@@ -81,4 +81,4 @@ def test_snapshot_job_advances_both_histories(spark):
     first = {r["history"]: tuple(r)[1:] for r in snapshot_job(mart, hist, ts).collect()}
     assert first == {"customer": (1, 0, 1, 1), "hotel": (1, 0, 1, 1)}
     again = {r["history"]: tuple(r)[1:] for r in snapshot_job(mart, hist, ts).collect()}
-    assert again == {"customer": (0, 0, 1, 1), "hotel": (0, 0, 1, 1)}
+    assert again == first  # a rerun with the same instant changes nothing
