@@ -50,11 +50,16 @@ def _replace(store: TableStore, name: str, build, tag) -> None:
 
 
 # -- landing ---------------------------------------------------------------------------------
+# Rows per landed CSV file: each file is parsed by one task, so this bounds
+# the work of a task when staging a large table.
+LANDED_ROWS_PER_FILE = 1_000_000
+
+
 def landing_store(spark: SparkSession, landing_root: str, run_date: dt.date,
                   multi_line: bool = True) -> TableStore:
     """The run date's landing folder, one headed CSV dataset per table."""
-    return TableStore(spark, f"{landing_root.rstrip('/')}/{run_date.isoformat()}", fmt="csv",
-                      options=csv_options(multi_line))
+    options = {**csv_options(multi_line), "maxRecordsPerFile": str(LANDED_ROWS_PER_FILE)}
+    return TableStore(spark, f"{landing_root.rstrip('/')}/{run_date.isoformat()}", fmt="csv", options=options)
 
 
 def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None) -> list[str]:

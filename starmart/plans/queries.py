@@ -11,6 +11,8 @@ back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,13 @@ from starmart.operators.lookups import role_playing_lookup as lookup_roles
 from starmart.operators import aggregates, quality
 from starmart.operators import history as hist_ops
 from starmart.plans import checks, history, landing, mart, reports, schemas
+from starmart.jobs.elt import build_mart, land_tables, landed_counts, landing_store, stored_counts, write_quality_report
+from starmart.jobs.elt import elt_job as run_elt_job
+from starmart.jobs.snapshot import snapshot_histories
 from starmart.session import fresh_dir, read_source
+from starmart.sources.catalog import register_parquet_tables
+from starmart.sources.csv import csv_options
+from starmart.sources.statements import parameterized_query
 from starmart.sources.tables import TableStore
 
 RUN_DATE = mart.DEFAULT_RUN_DATE
@@ -246,7 +254,6 @@ def airline_average_price(spark: SparkSession, root: str) -> DataFrame:
 def dense_daily_hotel_series(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                              run_ts: dt.datetime | None = None) -> DataFrame:
     """Every calendar day with its hotel check-ins, zeros where there are none."""
-    from decimal import Decimal
     ts = _ts(run_date, run_ts)
     cal = _calendar(spark, run_date, ts).select("date_id")
     daily = mart.build_daily_hotel_metrics(read_source(spark, root, "hotel_bookings"), cal,
@@ -306,7 +313,6 @@ def source_contract_report(spark: SparkSession, root: str) -> DataFrame:
 def mart_quality_report(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                         run_ts: dt.datetime | None = None) -> DataFrame:
     """Build and store the mart, then run and store its 47 declared checks."""
-    from starmart.jobs.elt import build_mart, write_quality_report
     store = TableStore(spark, fresh_dir(spark, "mart"))
     build_mart(spark, store, _sources(spark, root), run_date, _ts(run_date, run_ts))
     write_quality_report(store, fail_on_check=False)
@@ -428,7 +434,6 @@ def hotel_extract_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Advance both histories, stored up to the day before, with ``run_date``'s extracts."""
-    from starmart.jobs.snapshot import snapshot_histories
     store = TableStore(spark, fresh_dir(spark, "history"))
     extracts = {"customer": read_source(spark, root, "customer_extracts"),
                 "hotel": read_source(spark, root, "hotel_extracts")}
@@ -443,7 +448,6 @@ def snapshot_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -
 # -- sinks, sources and jobs ---------------------------------------------------------------------
 def customers_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write customers twice to one CSV location and read it back."""
-    from starmart.sources.csv import csv_options
     store = TableStore(spark, fresh_dir(spark, "csv"), fmt="csv", options=csv_options())
     customers = read_source(spark, root, "customers")
     store.replace("customers", customers)
@@ -455,7 +459,6 @@ def customer_trips_in_period(spark: SparkSession, root: str, cid: int = 1000001,
                              date_from: dt.date = dt.date(2024, 1, 1),
                              date_to: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """A customer's flight bookings between two dates, parameters bound by name."""
-    from starmart.sources.statements import parameterized_query
     sql = ("SELECT trip_id, flight_number, departure_date, travel_class, seat_number, price FROM {bookings} "
            "WHERE customer_id = :cid AND departure_date BETWEEN :date_from AND :date_to")
     return parameterized_query(spark, sql, {"cid": cid, "date_from": date_from, "date_to": date_to},
@@ -464,8 +467,6 @@ def customer_trips_in_period(spark: SparkSession, root: str, cid: int = 1000001,
 
 def source_database(spark: SparkSession, root: str):
     """The seven source tables exposed as a catalog database (no copy)."""
-    from starmart.sources.catalog import register_parquet_tables
-    import uuid
     name = f"travel_source_{uuid.uuid4().hex[:8]}"
     location = fresh_dir(spark, "catalog")
     tables = {t: f"{root.rstrip('/')}/{t}.parquet" for t in schemas.SOURCE_TABLES}
@@ -474,7 +475,6 @@ def source_database(spark: SparkSession, root: str):
 
 def extract_schema(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Land every table of the source database as CSV under the run date."""
-    from starmart.jobs.elt import land_tables, landed_counts, landing_store
     source = source_database(spark, root)
     store = landing_store(spark, fresh_dir(spark, "landing"), run_date)
     names = land_tables(source, store)
@@ -484,7 +484,6 @@ def extract_schema(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE)
 def mart_build(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                run_ts: dt.datetime | None = None) -> DataFrame:
     """Write the nine mart tables from the source tables; their row counts."""
-    from starmart.jobs.elt import build_mart, stored_counts
     store = TableStore(spark, fresh_dir(spark, "mart"))
     names = build_mart(spark, store, _sources(spark, root), run_date, _ts(run_date, run_ts))
     return stored_counts([(store, names)])
@@ -497,6 +496,5 @@ def elt_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, run_ts
     The test tables carry deliberate defects, so checks are reported without
     failing the run unless ``fail_on_check``.
     """
-    from starmart.jobs.elt import elt_job as run
-    return run(spark, source_database(spark, root), run_date, _ts(run_date, run_ts),
+    return run_elt_job(spark, source_database(spark, root), run_date, _ts(run_date, run_ts),
                fresh_dir(spark, "elt"), fail_on_check=fail_on_check)
