@@ -27,15 +27,23 @@ from starmart.functions import (
     surrogate_key,
     weekday_name,
 )
-from starmart.operators.dimensions import scd1_dimension
-from starmart.operators.lookups import calendar_lookup, dimension_lookup, inner_join as join_on_key
-from starmart.operators.lookups import role_playing_lookup as lookup_roles
+from starmart.jobs.elt import (
+    build_mart,
+    land_tables,
+    landed_counts,
+    landing_store,
+    stored_counts,
+    write_quality_report,
+)
+from starmart.jobs.elt import elt_job as run_elt_job
+from starmart.jobs.snapshot import snapshot_histories
 from starmart.operators import aggregates, quality
 from starmart.operators import history as hist_ops
+from starmart.operators.dimensions import scd1_dimension
+from starmart.operators.lookups import calendar_lookup, dimension_lookup
+from starmart.operators.lookups import inner_join as join_on_key
+from starmart.operators.lookups import role_playing_lookup as lookup_roles
 from starmart.plans import checks, history, landing, mart, reports, schemas
-from starmart.jobs.elt import build_mart, land_tables, landed_counts, landing_store, stored_counts, write_quality_report
-from starmart.jobs.elt import elt_job as run_elt_job
-from starmart.jobs.snapshot import snapshot_histories
 from starmart.session import fresh_dir, read_source
 from starmart.sources.catalog import register_parquet_tables
 from starmart.sources.csv import csv_options
