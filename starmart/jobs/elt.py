@@ -11,7 +11,8 @@ uninterrupted run.  A rerun with a new instant rebuilds and replaces.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,28 @@ def _replace(store: TableStore, name: str, build, tag) -> None:
         store.replace(name, build(), tag)
 
 
+# Independent table writes submitted at once; Spark runs their jobs side by
+# side, which keeps the cluster busy while small tables are written.
+MAX_CONCURRENT_WRITES = 8
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from threads; re-raise the first failure."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    results, errors = {}, []
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(tasks))) as pool:
+        futures = {pool.submit(fn): name for name, fn in tasks.items()}
+        for future in as_completed(futures):
+            try:
+                results[futures[future]] = future.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
+
+
 # -- landing ---------------------------------------------------------------------------------
 # Rows per landed CSV file: each file is parsed by one task, so this bounds
 # the work of a task when staging a large table.
@@ -69,8 +92,8 @@ def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None)
     splitting them), so a source read as a single partition is spread first.
     """
     names = source.list_tables()
-    for name in names:
-        _replace(store, name, lambda n=name: spread(source.read(n)), tag)
+    run_concurrently({name: (lambda n=name: _replace(store, n, lambda: spread(source.read(n)), tag))
+                      for name in names})
     return names
 
 
@@ -121,14 +144,10 @@ def read_landed_typed(spark: SparkSession, paths: list[str], table: str,
 def stage_landed(spark: SparkSession, folder: str, staging: TableStore,
                  tag: Mapping[str, str] | None = None, tokens=NULL_TOKENS) -> list[str]:
     """Load each landed table with a declared schema into a staging table."""
-    entries = landed_entries(spark, folder)
-    staged = []
-    for name, paths in sorted(entries.items()):
-        if name not in SOURCE_SCHEMAS:
-            continue
-        _replace(staging, name, lambda p=paths, n=name: read_landed_typed(spark, p, n, tokens), tag)
-        staged.append(name)
-    return staged
+    entries = {n: p for n, p in sorted(landed_entries(spark, folder).items()) if n in SOURCE_SCHEMAS}
+    run_concurrently({name: (lambda n=name, p=paths: _replace(
+        staging, n, lambda: read_landed_typed(spark, p, n, tokens), tag)) for name, paths in entries.items()})
+    return list(entries)
 
 
 def staged_counts(staging: TableStore, names) -> DataFrame:
@@ -152,18 +171,30 @@ def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, Data
 
     Facts read the stored dimensions, and the daily fact reads the stored
     facts and calendar, so each table is computed once and the lookups see
-    exact dimension sizes.
+    exact dimension sizes.  Tables of one stage are written concurrently.
     """
-    for name, (source, _, _) in mart.DIMENSIONS.items():
-        _replace(store, name, lambda n=name, s=source: mart.build_dimension(n, staged[s], run_ts), tag)
-    _replace(store, "dim_date", lambda: mart.build_calendar(spark, run_date, run_ts), tag)
+    def dimension(name: str, source: str):
+        return lambda: _replace(store, name, lambda: mart.build_dimension(name, staged[source], run_ts), tag)
+
+    stage_one = {name: dimension(name, source) for name, (source, _, _) in mart.DIMENSIONS.items()}
+    stage_one["dim_date"] = lambda: _replace(store, "dim_date",
+                                             lambda: mart.build_calendar(spark, run_date, run_ts), tag)
+    run_concurrently(stage_one)
+
     def dim_rows():
         return {n: store.rows(n) for n in mart.DIMENSIONS}
-    _replace(store, "fact_flight_bookings", lambda: mart.build_fact_flight_bookings(
-        staged["flight_bookings"], store.read("dim_customers"), store.read("dim_airlines"),
-        store.read("dim_aircrafts"), store.read("dim_airports"), dim_rows()), tag)
-    _replace(store, "fact_hotel_bookings", lambda: mart.build_fact_hotel_bookings(
-        staged["hotel_bookings"], store.read("dim_customers"), store.read("dim_hotels"), dim_rows()), tag)
+
+    def flights():
+        return mart.build_fact_flight_bookings(
+            staged["flight_bookings"], store.read("dim_customers"), store.read("dim_airlines"),
+            store.read("dim_aircrafts"), store.read("dim_airports"), dim_rows())
+
+    def hotels():
+        return mart.build_fact_hotel_bookings(staged["hotel_bookings"], store.read("dim_customers"),
+                                              store.read("dim_hotels"), dim_rows())
+
+    run_concurrently({"fact_flight_bookings": lambda: _replace(store, "fact_flight_bookings", flights, tag),
+                      "fact_hotel_bookings": lambda: _replace(store, "fact_hotel_bookings", hotels, tag)})
     _replace(store, "fact_daily_bookings", lambda: mart.build_fact_daily_bookings(
         store.read("fact_flight_bookings"), store.read("fact_hotel_bookings"), store.read("dim_date"),
         mart.calendar_size(run_date)), tag)
