@@ -82,3 +82,27 @@ def test_snapshot_job_advances_both_histories(spark):
     assert first == {"customer": (1, 0, 1, 1), "hotel": (1, 0, 1, 1)}
     again = {r["history"]: tuple(r)[1:] for r in snapshot_job(mart, hist, ts).collect()}
     assert again == first  # a rerun with the same instant changes nothing
+
+
+def test_staging_accepts_a_csv_file_and_a_folder_per_table(spark):
+    import os
+
+    from starmart.jobs.elt import stage_landed, staged_counts
+    folder = fresh_dir(spark, "landing-test")
+    local = folder.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    # A made-up landed file in the dialect: quoted comma, NULL tokens, a zero fraction.
+    with open(f"{local}/hotel_bookings.csv", "w", encoding="utf-8") as fh:
+        fh.write("trip_id,customer_id,hotel_id,check_in_date,check_out_date,price,breakfast_included\n"
+                 "1,7,10,2024-05-01,2024-05-03,900.0,True\n2,NA,,2024-05-02,null,,False\n")
+    spark.createDataFrame([(1, "Hub", "City, Old", 1.0, 1.0)], SOURCE_SCHEMAS["airports"]).write \
+        .option("header", "true").option("escape", '"').csv(f"{folder}/airports")
+    staging = TableStore(spark, fresh_dir(spark, "staging-test"))
+    names = stage_landed(spark, folder, staging)
+    assert sorted(names) == ["airports", "hotel_bookings"]
+    rows = sorted(map(tuple, staging.read("hotel_bookings").collect()), key=repr)
+    assert rows == sorted([(1, 7, 10, dt.date(2024, 5, 1), dt.date(2024, 5, 3), 900, True),
+                           (2, None, None, dt.date(2024, 5, 2), None, None, False)], key=repr)
+    assert staging.read("airports").collect()[0]["city"] == "City, Old"
+    counts = {r["table_name"]: (r["row_count"], r["null_cells"]) for r in staged_counts(staging, names).collect()}
+    assert counts == {"hotel_bookings": (2, 4), "airports": (1, 0)}
