@@ -15,8 +15,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that lookups broadcast to every executor.
+# Largest dimension (in rows) that lookups broadcast to every executor; a
+# key and a 32-character surrogate key take well under 100 bytes a row.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Planner size estimate above which a frame is not even counted: it cannot
+# be under the row bound.
+COUNT_ONLY_BELOW_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job is run), None if unknown."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = size if isinstance(size, int) else int(size.toString())
+    unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    return None if size >= unknown else size
+
+
+def _clearly_too_big(df: DataFrame) -> bool:
+    size = estimated_bytes(df)
+    return size is not None and size > COUNT_ONLY_BELOW_BYTES
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -24,30 +41,36 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     ``known_rows`` is an exact count already at hand (a stored table's count
-    recorded when it was written); otherwise the rows are counted, stopping
-    past the bound.  Above the bound the frame is returned unhinted and
-    joined by shuffle.
+    recorded when it was written).  Otherwise a frame the planner already
+    estimates above a gigabyte is rejected without a job, and any other is
+    counted, stopping past the bound.  Above the bound the frame is returned
+    unhinted and joined by shuffle.
     """
     if max_rows <= 0:
         return df
-    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if known_rows is None:
+        if _clearly_too_big(df):
+            return df
+        known_rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if known_rows <= max_rows else df
 
 
 def bounded_counts(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, int]:
     """Row counts of several frames in one job, each capped at ``max_rows + 1``.
 
     Enough to decide which of them may be broadcast, without counting a
-    large one to the end.
+    large one to the end; frames the planner estimates above a gigabyte are
+    reported as over the bound without being read.
     """
-    if not frames:
-        return {}
+    too_big = {name: max_rows + 1 for name, df in frames.items() if _clearly_too_big(df)}
     parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-             for name, df in frames.items()]
+             for name, df in frames.items() if name not in too_big]
+    if not parts:
+        return too_big
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return {r["name"]: r["n"] for r in union.collect()}
+    return {**too_big, **{r["name"]: r["n"] for r in union.collect()}}
 
 
 def dimension_lookup(fact: DataFrame, dim: DataFrame, fact_col: str, nk_col: str, sk_col: str,

@@ -114,3 +114,14 @@ def test_latest_reports_put_null_dates_first_and_break_ties(spark):
     assert [r["flight_number"] for r in out[:3]] == ["C", "A", "B"]
     assert [r["rank"] for r in out] == list(range(1, 11))
     assert out[3]["departure_date"] == dt.date(2019, 1, 19)
+
+
+def test_broadcast_check_skips_counting_frames_estimated_too_big(spark, monkeypatch):
+    from starmart.operators import lookups
+    dim = spark.range(1).selectExpr("CAST(10 AS BIGINT) AS nk", "'a' AS sk")
+    monkeypatch.setattr(lookups, "COUNT_ONLY_BELOW_BYTES", -1)
+    assert lookups.bounded_counts({"d": dim}, 5) == {"d": 6}
+    plan = lookups.checked_broadcast(dim, 5)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plan.lower()
+    monkeypatch.setattr(lookups, "COUNT_ONLY_BELOW_BYTES", 1 << 30)
+    assert lookups.bounded_counts({"d": dim}, 5) == {"d": 1}
