@@ -32,6 +32,7 @@ from starmart.jobs.elt import (
     land_tables,
     landed_counts,
     landing_store,
+    run_concurrently,
     stored_counts,
     write_quality_report,
 )
@@ -206,9 +207,11 @@ def fact_daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_
     """The daily fact, computed from the stored booking facts and calendar."""
     ts = _ts(run_date, run_ts)
     store = TableStore(spark, fresh_dir(spark, "mart"))
-    store.replace("dim_date", _calendar(spark, run_date, ts))
-    store.replace("fact_flight_bookings", _flight_fact(spark, root, ts))
-    store.replace("fact_hotel_bookings", _hotel_fact(spark, root, ts))
+    run_concurrently({
+        "dim_date": lambda: store.replace("dim_date", _calendar(spark, run_date, ts)),
+        "fact_flight_bookings": lambda: store.replace("fact_flight_bookings", _flight_fact(spark, root, ts)),
+        "fact_hotel_bookings": lambda: store.replace("fact_hotel_bookings", _hotel_fact(spark, root, ts)),
+    })
     daily = mart.build_fact_daily_bookings(store.read("fact_flight_bookings"),
                                            store.read("fact_hotel_bookings"), store.read("dim_date"),
                                            mart.calendar_size(run_date))
