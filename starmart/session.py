@@ -20,6 +20,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` of source data.
+
+    The initial shuffle width gives about ``target_partition_bytes`` per
+    partition for a shuffle as large as the input (the shuffled customer
+    lookup is the largest), within bounds; adaptive execution then merges
+    small partitions and splits skewed ones around the same size, so tasks
+    fit executor memory at any scale.
+    """
+    partitions = max(200, min(100_000, -(-input_bytes // target_partition_bytes)))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "starmart", extra: dict | None = None) -> SparkSession:
     """Create (or get) a session with the library's recommended settings."""

@@ -73,3 +73,11 @@ def test_parameters_are_values_not_sql(spark):
     # A made-up hostile parameter: it must match only the row holding exactly that text.
     got = parameterized_query(spark, "SELECT id FROM {t} WHERE v = :v", {"v": "x' OR '1'='1"}, t=df).collect()
     assert [r[0] for r in got] == [2]
+
+
+def test_scale_settings_bound_partition_sizes():
+    from starmart.session import scale_settings
+    big = scale_settings(100 << 40)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_settings(10 << 30)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_settings(1 << 40)["spark.sql.shuffle.partitions"] == "4096"
