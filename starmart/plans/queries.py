@@ -85,26 +85,31 @@ def scd1_dimension_hotel(spark: SparkSession, root: str, run_date: dt.date = RUN
 
 def dim_aircrafts(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                   run_ts: dt.datetime | None = None) -> DataFrame:
+    """The aircraft dimension, stored and read back; text keys are hashed as written."""
     return _stored(spark, "dim_aircrafts", _dim(spark, root, "dim_aircrafts", _ts(run_date, run_ts)))
 
 
 def dim_airlines(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                  run_ts: dt.datetime | None = None) -> DataFrame:
+    """The airline dimension, stored and read back; nothing is cleaned."""
     return _stored(spark, "dim_airlines", _dim(spark, root, "dim_airlines", _ts(run_date, run_ts)))
 
 
 def dim_airports(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                  run_ts: dt.datetime | None = None) -> DataFrame:
+    """The airport dimension, stored and read back; source defects are kept."""
     return _stored(spark, "dim_airports", _dim(spark, root, "dim_airports", _ts(run_date, run_ts)))
 
 
 def dim_customers(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                   run_ts: dt.datetime | None = None) -> DataFrame:
+    """The customer dimension, stored and read back; names, dates and codes unchanged."""
     return _stored(spark, "dim_customers", _dim(spark, root, "dim_customers", _ts(run_date, run_ts)))
 
 
 def dim_hotels(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                run_ts: dt.datetime | None = None) -> DataFrame:
+    """The hotel dimension (from the table named hotel), stored and read back."""
     return _stored(spark, "dim_hotels", _dim(spark, root, "dim_hotels", _ts(run_date, run_ts)))
 
 
@@ -180,16 +185,19 @@ def _hotel_fact(spark: SparkSession, root: str, run_ts: dt.datetime) -> DataFram
 
 def fact_flight_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                          run_ts: dt.datetime | None = None) -> DataFrame:
+    """The flight booking fact with five surrogate keys, stored and read back."""
     return _stored(spark, "fact_flight_bookings", _flight_fact(spark, root, _ts(run_date, run_ts)))
 
 
 def fact_hotel_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                         run_ts: dt.datetime | None = None) -> DataFrame:
+    """The hotel booking fact with customer and hotel keys, stored and read back."""
     return _stored(spark, "fact_hotel_bookings", _hotel_fact(spark, root, _ts(run_date, run_ts)))
 
 
 def daily_flight_metrics(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                          run_ts: dt.datetime | None = None) -> DataFrame:
+    """Rows and exact rounded mean price per calendar day of departure."""
     cal = _calendar(spark, run_date, _ts(run_date, run_ts))
     return mart.build_daily_flight_metrics(read_source(spark, root, "flight_bookings"), cal,
                                            mart.calendar_size(run_date))
@@ -197,6 +205,7 @@ def daily_flight_metrics(spark: SparkSession, root: str, run_date: dt.date = RUN
 
 def daily_hotel_metrics(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                         run_ts: dt.datetime | None = None) -> DataFrame:
+    """Rows and exact rounded mean price per calendar day of check-in."""
     cal = _calendar(spark, run_date, _ts(run_date, run_ts))
     return mart.build_daily_hotel_metrics(read_source(spark, root, "hotel_bookings"), cal,
                                           mart.calendar_size(run_date))
@@ -238,6 +247,7 @@ def daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
 
 # -- calendar and numeric functions -----------------------------------------------------
 def departure_date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Year, quarter, month and day of each distinct departure date."""
     d = F.col("departure_date")
     days = read_source(spark, root, "flight_bookings").select(d).filter(d.isNotNull()).distinct()
     return days.select(d, calendar_year(d).alias("year"), quarter_of_year(d).alias("quarter"),
@@ -245,12 +255,14 @@ def departure_date_parts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_in_iso_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """ISO week and calendar year of each distinct check-in date."""
     d = F.col("check_in_date")
     days = read_source(spark, root, "hotel_bookings").select(d).filter(d.isNotNull()).distinct()
     return days.select(d, iso_week(d).alias("week"), calendar_year(d).alias("year"))
 
 
 def departure_weekday_names(spark: SparkSession, root: str) -> DataFrame:
+    """Padded English weekday name of each distinct departure date."""
     d = F.col("departure_date")
     days = read_source(spark, root, "flight_bookings").select(d).filter(d.isNotNull()).distinct()
     return days.select(d, weekday_name(d).alias("day_of_week"))
@@ -278,37 +290,45 @@ def dense_daily_hotel_series(spark: SparkSession, root: str, run_date: dt.date =
 # -- top-10 reports ----------------------------------------------------------------------
 def latest_daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                           run_ts: dt.datetime | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` latest days of the daily fact, NULL days first."""
     return reports.latest_daily(daily_bookings(spark, root, run_date, run_ts), n)
 
 
 def latest_flight_bookings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` latest flight bookings by departure date, NULL dates first."""
     return reports.latest_flights(read_source(spark, root, "flight_bookings"), n)
 
 
 def latest_hotel_bookings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` latest hotel bookings by check-in date, NULL dates first."""
     return reports.latest_hotels(read_source(spark, root, "hotel_bookings"), n)
 
 
 # -- data checks ---------------------------------------------------------------------------
 def hotels_without_name(spark: SparkSession, root: str) -> DataFrame:
+    """Check: hotel rows whose name is NULL."""
     return quality.check_not_null(read_source(spark, root, "hotel"), "hotel_name")
 
 
 def repeated_hotel_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Check: trip ids on more than one hotel booking row, with counts."""
     return quality.check_unique(read_source(spark, root, "hotel_bookings"), "trip_id")
 
 
 def flight_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Check: flight keys (trip, flight, seat) repeated or with a NULL part."""
     return quality.check_primary_key(read_source(spark, root, "flight_bookings"),
                                      ["trip_id", "flight_number", "seat_number"])
 
 
 def flights_to_unknown_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Check: flight bookings whose destination airport does not exist."""
     return quality.check_foreign_key(read_source(spark, root, "flight_bookings"), "airport_dst",
                                      read_source(spark, root, "airports"), "airport_id")
 
 
 def overlong_flight_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Check: flight texts longer than the declared 32 characters."""
     return quality.check_max_length(read_source(spark, root, "flight_bookings"),
                                     [c for t, c, _ in schemas.MAX_LENGTHS], 32)
 
@@ -318,6 +338,7 @@ def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def source_contract_report(spark: SparkSession, root: str) -> DataFrame:
+    """The source schema's declared rules as one report row per check."""
     return checks.source_contract_report(_sources(spark, root))
 
 
@@ -332,6 +353,7 @@ def mart_quality_report(spark: SparkSession, root: str, run_date: dt.date = RUN_
 
 def fact_daily_reconciliation(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                               run_ts: dt.datetime | None = None) -> DataFrame:
+    """Daily fact totals against booking fact rows, per side."""
     ts = _ts(run_date, run_ts)
     flights, hotels = _flight_fact(spark, root, ts), _hotel_fact(spark, root, ts)
     daily = mart.build_fact_daily_bookings(flights, hotels, _calendar(spark, run_date, ts),
@@ -352,6 +374,7 @@ def unmatched_lookup_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_calendar_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Bookings outside the calendar by side and reason, with counts and sums."""
     return reports.out_of_calendar(read_source(spark, root, "flight_bookings"), "flight", "departure_date",
                                    run_date).unionByName(
         reports.out_of_calendar(read_source(spark, root, "hotel_bookings"), "hotel", "check_in_date", run_date))
@@ -388,19 +411,23 @@ def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- landed files ------------------------------------------------------------------------------
 def landed_null_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file and column: fields holding a NULL token, and data lines."""
     return landing.null_token_counts(read_source(spark, root, "extract_lines"))
 
 
 def landed_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file and column: the inferred type."""
     return landing.inferred_column_types(read_source(spark, root, "extract_lines"))
 
 
 def staged_hotel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """The landed hotel bookings file typed by the declared schema."""
     return landing.typed_table_from_lines(read_source(spark, root, "extract_lines"), "hotel_bookings.csv",
                                           "hotel_bookings")
 
 
 def landed_check_in_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Line number and strictly parsed check-in date of each landed booking line."""
     return landing.check_in_dates_from_lines(read_source(spark, root, "extract_lines"))
 
 
@@ -418,22 +445,26 @@ def hotel_snapshot_two_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """The customer history replayed from the dated extracts, stored per date."""
     store = TableStore(spark, fresh_dir(spark, "history"))
     return history.replay_history(store, "customer", read_source(spark, root, "customer_extracts"))
 
 
 def hotel_history(spark: SparkSession, root: str) -> DataFrame:
+    """The hotel history replayed from the dated extracts, stored per date."""
     store = TableStore(spark, fresh_dir(spark, "history"))
     return history.replay_history(store, "hotel", read_source(spark, root, "hotel_extracts"))
 
 
 def customer_country_as_of(spark: SparkSession, root: str,
                            t: dt.datetime = dt.datetime(2025, 1, 9, 12, 0)) -> DataFrame:
+    """Each customer's country as of instant ``t``, from the replayed history."""
     return hist_ops.as_of(customer_history(spark, root), t).select("nk_customer_id", "customer_country",
                                                                    "valid_from")
 
 
 def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Soundness checks of both replayed histories, one row per check."""
     parts = []
     for name, key in (("customer", "sk_customer_id"), ("hotel", "sk_hotel_id")):
         h = customer_history(spark, root) if name == "customer" else hotel_history(spark, root)
@@ -444,6 +475,7 @@ def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotel_extract_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each hotel changed between consecutive extract dates."""
     return hist_ops.classify_changes(read_source(spark, root, "hotel_extracts"), "hotel_id", "run_date",
                                      ("city", "country", "hotel_score"), ("hotel_name", "hotel_address"))
 
