@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import calendar_dimension, date_spine, scd1_dimension
 from starmart.operators.lookups import dimension_lookup, drill_across, inner_join, role_playing_lookup
