@@ -27,17 +27,17 @@ BYTE = np.arange(4)
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``by_rank``, ``control`` and ``data`` of a block's ids."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), "<u4")
     rank[order] = np.arange(len(order))
-    numbers = rank[inverse]
+    numbers = rank[ids]
     extra = (numbers >= 1 << 8).astype(np.uint8) + (numbers >= 1 << 16) + (numbers >= 1 << 24)
     fours = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     fours[: len(ids)] = extra
     control = (fours.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     data = numbers.view(np.uint8).reshape(-1, 4)[extra[:, None] >= BYTE]
-    return values[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return order.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_ids(by_rank: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:

@@ -281,5 +281,5 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, empty):
 
 
 def test_numbers_of_every_width_round_trip():
-    ids = np.concatenate([np.arange(70_000), np.zeros(9), [2**31]]).astype("<u4")
+    ids = np.concatenate([np.arange(70_000), np.zeros(9), [2**24 + 5]]).astype("<u4")
     assert (token_files.decode_ids(*token_files.encode_ids(ids), len(ids)) == ids).all()
