@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from zlib import crc32
@@ -18,15 +19,18 @@ RUNS = 300             # documents in the training sample, for each language
 STEPS = 30             # gradient steps
 LEXICON_TIMES = 3      # a word seen so often in the sample belongs to a language's lexicon
 ROW = 256              # words handled one after another; rows of them run side by side
-KEPT_WORDS = 400_000   # words whose scores a worker remembers
+KEPT_WORDS = 300_000   # words whose scores a worker remembers
 WORDS_AT_ONCE = 400_000
+TEXTS_AT_ONCE = 1000
 UNKNOWN = "und"
 
 
 def core(word: str) -> str:
     """The word without signs around it, in lower case; empty if it has no letter."""
-    while word and not word[0].isalpha():
-        word = word[1:] if any(map(str.isalpha, word)) else ""
+    if word.isalpha():
+        return word.lower()
+    first = next((i for i, char in enumerate(word) if char.isalpha()), len(word))
+    word = word[first:]
     while word and not word[-1].isalpha():
         word = word[:-1]
     return word.lower()
@@ -150,14 +154,14 @@ class Scores(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.rows = [np.zeros(len(self.model.languages), np.float32)]  # of words without a letter
+        self.rows = array("f", [0.0] * len(self.model.languages))  # first those of words without a letter
         self.cores = {"": 0}
 
     def __missing__(self, word: str) -> int:
         own = core(word)
         if own not in self.cores:
-            self.cores[own] = len(self.rows)
-            self.rows.append(self.model.weights[features(own, self.model.lexicon)].sum(0))
+            self.cores[own] = len(self.rows) // len(self.model.languages)
+            self.rows.frombytes(self.model.weights[features(own, self.model.lexicon)].sum(0).tobytes())
         self[word] = self.cores[own]
         return self[word]
 
@@ -169,7 +173,7 @@ def label_texts(texts: list[str], scores: Scores) -> np.ndarray:
         scores.forget()
     index = [np.fromiter(map(scores.__getitem__, words), np.int64, len(words)) for words in map(str.split, texts)]
     index = [i[i > 0] for i in index]
-    table = np.array(scores.rows)
+    table = np.array(scores.rows).reshape(-1, out.shape[1])
     sizes = np.array([len(i) for i in index])
     full = np.nonzero(sizes)[0]
     for part in np.split(full, np.nonzero(np.diff(np.cumsum(sizes[full]) // WORDS_AT_ONCE))[0] + 1):
@@ -221,7 +225,10 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
         scores = None if sent.value is None else Scores(sent.value)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            shares = np.zeros((len(texts), 1)) if scores is None else label_texts(texts, scores)
+            shares = np.zeros((len(texts), 1))
+            if scores is not None and texts:
+                shares = np.concatenate([label_texts(texts[i : i + TEXTS_AT_ONCE], scores)
+                                         for i in range(0, len(texts), TEXTS_AT_ONCE)])
             names = [UNKNOWN] if scores is None else scores.model.languages
             best, top = shares.argmax(1).tolist(), np.minimum(shares.max(1), 1.0)
             yield pa.RecordBatch.from_arrays(
