@@ -40,10 +40,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     groups = stored(simhash_components(docs, width=3, max_bits=3).where("doc_id is not null")
                     .groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("rows")),
                     "near-duplicates")
-    others = groups.where("doc_id <> first or rows > 1").select("doc_id")
+    others = groups.where("doc_id <> first or rows > 1").select("doc_id").hint("merge")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where("doc_id = first and rows > 1").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).union(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
