@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starmart.operators.partitioning import spread
 from starmart.plans import checks, mart
 from starmart.plans.schemas import SOURCE_SCHEMAS, source_schema
-from starmart.sources.csv import NULL_TOKENS, apply_declared_types, csv_options, read_csv
+from starmart.sources.csv import NULL_TOKENS, apply_declared_types, csv_options, read_csv, read_csv_inferred
 from starmart.sources.tables import TableStore
 
 MART_TABLES = ("dim_aircrafts", "dim_airlines", "dim_airports", "dim_customers", "dim_hotels", "dim_date",
@@ -143,10 +143,15 @@ def read_landed_typed(spark: SparkSession, paths: list[str], table: str,
 
 def stage_landed(spark: SparkSession, folder: str, staging: TableStore,
                  tag: Mapping[str, str] | None = None, tokens=NULL_TOKENS) -> list[str]:
-    """Load each landed table with a declared schema into a staging table."""
-    entries = {n: p for n, p in sorted(landed_entries(spark, folder).items()) if n in SOURCE_SCHEMAS}
-    run_concurrently({name: (lambda n=name, p=paths: _replace(
-        staging, n, lambda: read_landed_typed(spark, p, n, tokens), tag)) for name, paths in entries.items()})
+    """Load each landed table into a staging table: with its declared schema, else with inferred types."""
+    entries = dict(sorted(landed_entries(spark, folder).items()))
+
+    def read(name: str, paths: list[str]) -> DataFrame:
+        if name in SOURCE_SCHEMAS:
+            return read_landed_typed(spark, paths, name, tokens)
+        return read_csv_inferred(spark, paths, tokens)
+    run_concurrently({name: (lambda n=name, p=paths: _replace(staging, n, lambda: read(n, p), tag))
+                      for name, paths in entries.items()})
     return list(entries)
 
 
@@ -230,13 +235,14 @@ def stored_counts(stores_and_names) -> DataFrame:
 
 
 def elt_job(spark: SparkSession, source, run_date: dt.date, run_ts: dt.datetime, root: str,
-            fail_on_check: bool = True, tokens=NULL_TOKENS) -> DataFrame:
+            fail_on_check: bool = True, tokens=("",)) -> DataFrame:
     """Land, stage, build and check the mart for one run date.
 
     ``source`` lists and reads the source tables (see
     :mod:`starmart.sources.catalog`).  Outputs go under ``root``:
     ``landing/<run_date>/<table>``, ``staging/<table>``, ``mart/<table>``
-    and ``mart/quality_report``.  Returns (table_name, row_count) of the
+    and ``mart/quality_report``.  ``tokens`` are the texts read as NULL: the job
+    lands NULL as an empty field, so other text is kept as it is.  Returns (table_name, row_count) of the
     staging and mart tables.
     """
     root = root.rstrip("/")

@@ -1,8 +1,7 @@
 """Top-k reports.
 
-``row_number() <= k`` over a global order is planned with a per-partition
-group limit before the single-partition exchange, so at most k rows per input
-partition move; the full table is never sorted.
+``orderBy(...).limit(k)`` keeps at most k rows of each partition before they
+meet, whatever k is; only the k rows that are left are numbered.
 """
 
 from __future__ import annotations
@@ -20,6 +19,5 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str]
     ``order`` should be total over the output columns so ties are settled.
     """
     w = Window.orderBy(*order)
-    ranked = df.select(*columns).withColumn(rank_col, F.row_number().over(w))
-    return ranked.filter(F.col(rank_col) <= k).select(F.col(rank_col).cast("int").alias(rank_col),
-                                                      *columns)
+    first = df.select(*columns).orderBy(*order).limit(k)
+    return first.select(F.row_number().over(w).cast("int").alias(rank_col), *columns)

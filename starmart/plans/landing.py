@@ -14,21 +14,24 @@ from starmart.sources.csv import (
     inferred_type_expr,
     null_tokens_to_null,
 )
-from starmart.sources.lines import field_values, file_rows
+from starmart.sources.lines import field_values, file_rows, header_columns
 
 
 def null_token_counts(lines: DataFrame) -> DataFrame:
     """Per file and header column: fields holding a NULL token, and data lines."""
     values = field_values(lines)
-    return values.groupBy("file_name", "column_name").agg(
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("null_fields"),
-        F.count(F.lit(1)).cast("bigint").alias("fields"))
+    counts = values.groupBy("file_name", "column_name").agg(
+        F.count_if(F.col("value").isNull()).alias("null_fields"), F.count(F.lit(1)).alias("fields"))
+    columns = header_columns(lines).select("file_name", "column_name").distinct()
+    return columns.join(counts, ["file_name", "column_name"], "left").select(
+        "file_name", "column_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("null_fields", "fields")))
 
 
 def inferred_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header column: bigint, double, boolean or string."""
     values = field_values(lines)
     counts = values.groupBy("file_name", "column_name", "position").agg(*inference_aggregates(F.col("value")))
+    counts = header_columns(lines).join(counts, ["file_name", "position", "column_name"], "left").na.fill(0)
     return counts.select("file_name", "column_name", F.col("position").cast("int"),
                          inferred_type_expr(F.col("present"), F.col("not_integer"), F.col("not_number"),
                                             F.col("not_boolean")).alias("inferred_type"))

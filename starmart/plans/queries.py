@@ -404,8 +404,8 @@ def approx_distinct_keys(spark: SparkSession, root: str, rsd: float = 0.015) ->
 def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each source table and data lines of each landed file."""
     tables = aggregates.row_counts({t: read_source(spark, root, t) for t in schemas.SOURCE_TABLES})
-    files = (read_source(spark, root, "extract_lines").filter(F.col("line_no") > 0)
-             .groupBy(F.col("file_name").alias("name")).agg(F.count(F.lit(1)).alias("rows")))
+    files = (read_source(spark, root, "extract_lines").groupBy(F.col("file_name").alias("name"))
+             .agg(F.count_if(F.col("line_no") > 0).alias("rows")))
     return tables.unionByName(files)
 
 

@@ -30,6 +30,14 @@ def header_names(lines: DataFrame, file_col: str = "file_name", no_col: str = "l
             for r in heads}
 
 
+def header_columns(lines: DataFrame, file_col: str = "file_name", no_col: str = "line_no",
+                   text_col: str = "line") -> DataFrame:
+    """One row per file and header column: (file, position, column_name), also for files without data lines."""
+    rows = [(f, i + 1, n) for f, names in header_names(lines, file_col, no_col, text_col).items()
+            for i, n in enumerate(names)]
+    return lines.sparkSession.createDataFrame(rows, f"{file_col} string, position int, column_name string")
+
+
 def parse_fields(lines: DataFrame, width: int, text_col: str = "line") -> DataFrame:
     """Split each line into ``width`` text fields ``f1..fN`` (missing ones NULL)."""
     schema = ", ".join(f"f{i} string" for i in range(1, width + 1))

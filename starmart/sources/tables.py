@@ -6,7 +6,7 @@ Each table is a folder of immutable data segments plus a commit log::
     <root>/<table>/_log/<n>.json             commit n: its segments, schema, tag
 
 A write first stores a new segment with Spark, and only after that job has
-succeeded creates the next log entry, which names the segments that make up
+succeeded puts the next, complete log entry in place, which names the segments that make up
 the new version (the new one alone for a replace, the previous ones plus the
 new one for an append).  The number of rows written is observed by the write
 job itself and recorded in the entry, so a table's row count is known
@@ -16,6 +16,10 @@ leaves the previous version in full.  Nothing is deleted: superseded
 segments stay until an operator removes them.  One writer per table is
 assumed; a second writer racing for the same log number fails instead of
 overwriting.
+
+CSV tables are for other readers: their part files lie in the table's folder
+itself, and a replace overwrites them.  The log entry goes with the old files,
+so an interrupted replace shows as a table that isn't committed.
 """
 
 from __future__ import annotations
@@ -24,13 +28,24 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 LOG_DIR = "_log"
 
 
+def _lossless(df: DataFrame, name: str, data_type: DataType) -> Column:
+    """The column cast to ``data_type``; a value that the cast would change fails the job."""
+    own = df[name]
+    if df.schema[name].dataType == data_type:
+        return own
+    value = own.cast(data_type)
+    same = value.cast(df.schema[name].dataType).eqNullSafe(own)
+    error = F.raise_error(F.concat(F.lit(f"column {name} can't hold "), own.cast("string")))
+    return F.when(same, value).otherwise(error.cast(data_type)).alias(name)
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 
@@ -99,18 +114,25 @@ class TableStore:
         if roles is not None:
             entry["roles"] = dict(roles)
             entry["segment_rows"] = dict(segment_rows or {})
-        out = self._fs.create(self._Path(f"{self._log_path(name)}/{number:012d}.json"), False)
+        final = self._Path(f"{self._log_path(name)}/{number:012d}.json")
+        draft = self._Path(f"{self._log_path(name)}/_draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(entry).encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"version {number} of {name} was committed by another writer")
         return entry
 
     def _write_segment(self, name: str, df: DataFrame, number: int) -> tuple[str, int]:
         segment = f"_seg-{number:012d}-{uuid.uuid4().hex[:8]}"
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.mode("errorifexists").format(self.fmt).options(**self.options)
+        mode = "errorifexists"
+        if self.fmt == "csv":
+            segment, mode = ".", "overwrite"
+        writer = counted.write.mode(mode).format(self.fmt).options(**self.options)
         writer.save(f"{self.table_path(name)}/{segment}")
         return segment, int(observed.get["rows"])
 
@@ -130,11 +152,13 @@ class TableStore:
         prev = self.latest(name)
         if prev is None:
             return self.replace(name, df, tag)
+        if self.fmt == "csv":
+            raise ValueError("a CSV table is one copy of its rows; replace it instead")
         schema = StructType.fromJson(json.loads(prev["schema"]))
         missing = set(schema.fieldNames()) ^ set(df.columns)
         if missing:
             raise ValueError(f"append to {name}: columns differ from the table: {sorted(missing)}")
-        aligned = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        aligned = df.select(*[_lossless(df, f.name, f.dataType) for f in schema.fields])
         number = prev["version"] + 1
         segment, rows = self._write_segment(name, aligned, number)
         return self._commit(name, prev["segments"] + [segment], schema, tag, number, prev["rows"] + rows)
