@@ -44,7 +44,7 @@ from starmart.operators.dimensions import scd1_dimension
 from starmart.operators.lookups import calendar_lookup, dimension_lookup
 from starmart.operators.lookups import inner_join as join_on_key
 from starmart.operators.lookups import role_playing_lookup as lookup_roles
-from starmart.plans import checks, history, landing, mart, reports, schemas
+from starmart.plans import analyses, checks, history, landing, mart, reports, schemas
 from starmart.session import fresh_dir, read_source
 from starmart.sources.catalog import register_parquet_tables
 from starmart.sources.csv import csv_options
@@ -214,18 +214,21 @@ def daily_hotel_metrics(spark: SparkSession, root: str, run_date: dt.date = RUN_
 def fact_daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                         run_ts: dt.datetime | None = None) -> DataFrame:
     """The daily fact, computed from the stored booking facts and calendar."""
-    ts = _ts(run_date, run_ts)
+    return _mart_with_daily_fact(spark, root, run_date, _ts(run_date, run_ts)).read("fact_daily_bookings")
+
+
+def _mart_with_daily_fact(spark: SparkSession, root: str, run_date: dt.date, ts: dt.datetime) -> TableStore:
+    """A fresh store with the calendar, both booking facts, and the daily fact built from them."""
     store = TableStore(spark, fresh_dir(spark, "mart"))
     run_concurrently({
         "dim_date": lambda: store.replace("dim_date", _calendar(spark, run_date, ts)),
         "fact_flight_bookings": lambda: store.replace("fact_flight_bookings", _flight_fact(spark, root, ts)),
         "fact_hotel_bookings": lambda: store.replace("fact_hotel_bookings", _hotel_fact(spark, root, ts)),
     })
-    daily = mart.build_fact_daily_bookings(store.read("fact_flight_bookings"),
-                                           store.read("fact_hotel_bookings"), store.read("dim_date"),
-                                           mart.calendar_size(run_date))
-    store.replace("fact_daily_bookings", daily)
-    return store.read("fact_daily_bookings")
+    store.replace("fact_daily_bookings", mart.build_fact_daily_bookings(
+        store.read("fact_flight_bookings"), store.read("fact_hotel_bookings"), store.read("dim_date"),
+        mart.calendar_size(run_date)))
+    return store
 
 
 def monthly_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
@@ -239,10 +242,8 @@ def monthly_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DAT
 
 def daily_bookings(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                    run_ts: dt.datetime | None = None) -> DataFrame:
-    """The daily fact as a lazy plan over the sources, nothing stored."""
-    ts = _ts(run_date, run_ts)
-    return mart.build_fact_daily_bookings(_flight_fact(spark, root, ts), _hotel_fact(spark, root, ts),
-                                          _calendar(spark, run_date, ts), mart.calendar_size(run_date))
+    """The daily fact as a lazy plan over the sources, nothing stored; it needs no surrogate keys."""
+    return mart.fill_daily(daily_side_by_side(spark, root, run_date, run_ts))
 
 
 # -- calendar and numeric functions -----------------------------------------------------
@@ -354,11 +355,9 @@ def mart_quality_report(spark: SparkSession, root: str, run_date: dt.date = RUN_
 def fact_daily_reconciliation(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
                               run_ts: dt.datetime | None = None) -> DataFrame:
     """Daily fact totals against booking fact rows, per side."""
-    ts = _ts(run_date, run_ts)
-    flights, hotels = _flight_fact(spark, root, ts), _hotel_fact(spark, root, ts)
-    daily = mart.build_fact_daily_bookings(flights, hotels, _calendar(spark, run_date, ts),
-                                           mart.calendar_size(run_date))
-    return reports.daily_reconciliation(flights, hotels, daily)
+    store = _mart_with_daily_fact(spark, root, run_date, _ts(run_date, run_ts))
+    return reports.daily_reconciliation(store.read("fact_flight_bookings"), store.read("fact_hotel_bookings"),
+                                        store.read("fact_daily_bookings"))
 
 
 def unmatched_lookup_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -409,6 +408,36 @@ def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return tables.unionByName(files)
 
 
+# -- analyses --------------------------------------------------------------------------------------
+def customer_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """How often, how much and over what period each customer books flights and hotels."""
+    return analyses.customer_behavior(*(read_source(spark, root, t)
+                                        for t in ("customers", "flight_bookings", "hotel_bookings")))
+
+
+def airline_price_trend(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Monthly mean ticket price of each airline and its change."""
+    return analyses.airline_price_trend(read_source(spark, root, "flight_bookings"), read_source(spark, root, "airlines"),
+                                        run_date)
+
+
+def hotel_bookings_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Hotel bookings with the hotel's attributes as of check-in, from the history of its extracts."""
+    store = TableStore(spark, fresh_dir(spark, "history"))
+    versions = history.backfill_history(store, "hotel", read_source(spark, root, "hotel_extracts"))
+    return analyses.hotel_bookings_as_of(read_source(spark, root, "hotel_bookings"), versions)
+
+
+def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings and price sums per side and day, from the full booking tables."""
+    return analyses.daily_totals(read_source(spark, root, "flight_bookings"), read_source(spark, root, "hotel_bookings"))
+
+
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load both booking tables under the declared constraints and list what the other rows break."""
+    return analyses.constrained_load(TableStore(spark, fresh_dir(spark, "constrained")), _sources(spark, root))
+
+
 # -- landed files ------------------------------------------------------------------------------
 def landed_null_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file and column: fields holding a NULL token, and data lines."""
