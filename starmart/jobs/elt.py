@@ -86,13 +86,9 @@ def landing_store(spark: SparkSession, landing_root: str, run_date: dt.date,
 
 
 def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None) -> list[str]:
-    """Land every table the source lists as headed CSV; returns the names.
-
-    Landed files are read one task per file (quoted line breaks forbid
-    splitting them), so a source read as a single partition is spread first.
-    """
+    """Land every table the source lists as headed CSV; returns the names."""
     names = source.list_tables()
-    run_concurrently({name: (lambda n=name: _replace(store, n, lambda: spread(source.read(n)), tag))
+    run_concurrently({name: (lambda n=name: _replace(store, n, lambda: source.read(n), tag))
                       for name in names})
     return names
 
@@ -169,6 +165,22 @@ def staged_counts(staging: TableStore, names) -> DataFrame:
     return out
 
 
+def staged_columns(staging: TableStore, names) -> DataFrame:
+    """Position, type and NULLs of each column of the staged tables, and their rows."""
+    out = None
+    for name in names:
+        df = staging.read(name)
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
+        columns = F.explode(F.array(*(F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+            F.lit(f.dataType.simpleString()).alias("column_type"), F.col(f"n{i}").alias("null_cells"))
+            for i, f in enumerate(df.schema))))
+        one = df.agg(F.count(F.lit(1)).alias("row_count"), *nulls).select("row_count", columns.alias("c")).select(
+            F.lit(name).alias("table_name"), "c.column_name", "c.position", "c.column_type", "row_count", "c.null_cells")
+        out = one if out is None else out.union(one)
+    return out
+
+
 # -- mart ------------------------------------------------------------------------------------------
 def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, DataFrame], run_date: dt.date,
                run_ts: dt.datetime, tag: Mapping[str, str] | None = None) -> list[str]:
@@ -177,6 +189,7 @@ def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, Data
     Facts read the stored dimensions, and the daily fact reads the stored
     facts and calendar, so each table is computed once and the lookups see
     exact dimension sizes.  Tables of one stage are written concurrently.
+    ``staged`` holds plain scans of stored tables.
     """
     def dimension(name: str, source: str):
         return lambda: _replace(store, name, lambda: mart.build_dimension(name, staged[source], run_ts), tag)
@@ -191,11 +204,11 @@ def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, Data
 
     def flights():
         return mart.build_fact_flight_bookings(
-            staged["flight_bookings"], store.read("dim_customers"), store.read("dim_airlines"),
+            spread(staged["flight_bookings"]), store.read("dim_customers"), store.read("dim_airlines"),
             store.read("dim_aircrafts"), store.read("dim_airports"), dim_rows())
 
     def hotels():
-        return mart.build_fact_hotel_bookings(staged["hotel_bookings"], store.read("dim_customers"),
+        return mart.build_fact_hotel_bookings(spread(staged["hotel_bookings"]), store.read("dim_customers"),
                                               store.read("dim_hotels"), dim_rows())
 
     run_concurrently({"fact_flight_bookings": lambda: _replace(store, "fact_flight_bookings", flights, tag),

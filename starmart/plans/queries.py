@@ -27,6 +27,7 @@ from starmart.functions import (
     surrogate_key,
     weekday_name,
 )
+from starmart.jobs.catch_up import catch_up
 from starmart.jobs.elt import (
     build_mart,
     land_tables,
@@ -44,6 +45,7 @@ from starmart.operators.dimensions import scd1_dimension
 from starmart.operators.lookups import calendar_lookup, dimension_lookup
 from starmart.operators.lookups import inner_join as join_on_key
 from starmart.operators.lookups import role_playing_lookup as lookup_roles
+from starmart.operators.partitioning import spread
 from starmart.plans import analyses, checks, history, landing, mart, reports, schemas
 from starmart.session import fresh_dir, read_source
 from starmart.sources.catalog import register_parquet_tables
@@ -172,14 +174,14 @@ def flights_with_hotel_stays(spark: SparkSession, root: str) -> DataFrame:
 # -- facts ------------------------------------------------------------------------
 def _flight_fact(spark: SparkSession, root: str, run_ts: dt.datetime) -> DataFrame:
     return mart.build_fact_flight_bookings(
-        read_source(spark, root, "flight_bookings"),
+        spread(read_source(spark, root, "flight_bookings")),
         _dim(spark, root, "dim_customers", run_ts), _dim(spark, root, "dim_airlines", run_ts),
         _dim(spark, root, "dim_aircrafts", run_ts), _dim(spark, root, "dim_airports", run_ts))
 
 
 def _hotel_fact(spark: SparkSession, root: str, run_ts: dt.datetime) -> DataFrame:
     return mart.build_fact_hotel_bookings(
-        read_source(spark, root, "hotel_bookings"),
+        spread(read_source(spark, root, "hotel_bookings")),
         _dim(spark, root, "dim_customers", run_ts), _dim(spark, root, "dim_hotels", run_ts))
 
 
@@ -575,3 +577,11 @@ def elt_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, run_ts
     """
     return run_elt_job(spark, source_database(spark, root), run_date, _ts(run_date, run_ts),
                fresh_dir(spark, "elt"), fail_on_check=fail_on_check)
+
+
+def catch_up_nights(spark: SparkSession, root: str) -> DataFrame:
+    """The daily build and snapshot for every run date of the dated extracts; what is stored after each night."""
+    extracts = {"customers": read_source(spark, root, "customer_extracts"),
+                "hotel": read_source(spark, root, "hotel_extracts")}
+    tables = {name: df for name, df in _sources(spark, root).items() if name not in extracts}
+    return catch_up(spark, tables, extracts, fresh_dir(spark, "nights"))

@@ -10,6 +10,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.partitioning import spread
+
 
 class CatalogSource:
     """The tables of one database of the Spark catalog."""
@@ -23,7 +25,7 @@ class CatalogSource:
         return sorted(t.name for t in tables if not t.isTemporary)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"`{self.database}`.`{name}`")
+        return spread(self.spark.table(f"`{self.database}`.`{name}`"))
 
 
 def register_parquet_tables(spark: SparkSession, database: str, location: str,

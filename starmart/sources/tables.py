@@ -12,14 +12,18 @@ new one for an append).  The number of rows written is observed by the write
 job itself and recorded in the entry, so a table's row count is known
 without reading it again.  Readers take the highest log entry, so they see the
 old table or the new one, never a mix, and a failed or interrupted write
-leaves the previous version in full.  Nothing is deleted: superseded
-segments stay until an operator removes them.  One writer per table is
-assumed; a second writer racing for the same log number fails instead of
-overwriting.
+leaves the previous version in full.  One writer per table is assumed; a
+second writer racing for the same log number fails instead of overwriting.
+
+Superseded segments stay until :meth:`TableStore.remove_superseded`.  A store
+removes only what it has written itself; what earlier runs left is listed by
+:meth:`TableStore.superseded` for an operator to remove.
 
 CSV tables are for other readers: their part files lie in the table's folder
-itself, and a replace overwrites them.  The log entry goes with the old files,
-so an interrupted replace shows as a table that isn't committed.
+itself.  A replace writes the new files, with their log entry, beside the old
+ones and then takes their place, so an interrupted one leaves a whole table or
+one that isn't committed.  Old files that this store didn't write are set
+aside as ``<root>/_old-<table>-<id>``.
 """
 
 from __future__ import annotations
@@ -59,6 +63,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._IOUtils = jvm.org.apache.commons.io.IOUtils
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: dict[str, set[str]] = {}  # segments written by this store, by table
 
     # -- paths and log -------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -103,19 +108,20 @@ class TableStore:
         if not self._fs.exists(root):
             return []
         names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
-        return sorted(n for n in names if self.exists(n))
+        return sorted(n for n in names if not n.startswith("_") and self.exists(n))
 
     # -- writing --------------------------------------------------------------
     def _commit(self, name: str, segments: list[str], schema: StructType, tag: Mapping | None,
                 number: int, rows: int, roles: Mapping[str, str] | None = None,
-                segment_rows: Mapping[str, int] | None = None) -> dict:
+                segment_rows: Mapping[str, int] | None = None, folder: str | None = None) -> dict:
         entry = {"version": number, "segments": segments, "format": self.fmt, "rows": rows,
                  "options": self.options, "schema": schema.json(), "tag": dict(tag or {})}
         if roles is not None:
             entry["roles"] = dict(roles)
             entry["segment_rows"] = dict(segment_rows or {})
-        final = self._Path(f"{self._log_path(name)}/{number:012d}.json")
-        draft = self._Path(f"{self._log_path(name)}/_draft-{uuid.uuid4().hex}")
+        log = f"{folder}/{LOG_DIR}" if folder else self._log_path(name)
+        final = self._Path(f"{log}/{number:012d}.json")
+        draft = self._Path(f"{log}/_draft-{uuid.uuid4().hex}")
         out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(entry).encode("utf-8")))
@@ -125,21 +131,48 @@ class TableStore:
             raise FileExistsError(f"version {number} of {name} was committed by another writer")
         return entry
 
-    def _write_segment(self, name: str, df: DataFrame, number: int) -> tuple[str, int]:
+    def _new_segment(self, name: str, number: int) -> str:
         segment = f"_seg-{number:012d}-{uuid.uuid4().hex[:8]}"
+        self._made.setdefault(name, set()).add(segment)
+        return segment
+
+    def _save(self, df: DataFrame, path: str) -> int:
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        mode = "errorifexists"
-        if self.fmt == "csv":
-            segment, mode = ".", "overwrite"
-        writer = counted.write.mode(mode).format(self.fmt).options(**self.options)
-        writer.save(f"{self.table_path(name)}/{segment}")
-        return segment, int(observed.get["rows"])
+        counted.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
+        return int(observed.get["rows"])
+
+    def _write_segment(self, name: str, df: DataFrame, number: int) -> tuple[str, int]:
+        segment = self._new_segment(name, number)
+        return segment, self._save(df, f"{self.table_path(name)}/{segment}")
+
+    def _move(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._Path(source), self._Path(target)):
+            raise OSError(f"can't move {source} to {target}")
+
+    def _replace_copy(self, name: str, df: DataFrame, tag: Mapping | None, number: int) -> dict:
+        """Write the one copy of a CSV table beside the old one, then let it take its place."""
+        unique = uuid.uuid4().hex[:8]
+        new, old, path = f"{self.root}/_new-{name}-{unique}", f"{self.root}/_old-{name}-{unique}", self.table_path(name)
+        try:
+            entry = self._commit(name, ["."], df.schema, tag, number, self._save(df, new), folder=new)
+        except BaseException:
+            self._fs.delete(self._Path(new), True)
+            raise
+        if self._fs.exists(self._Path(path)):
+            self._move(path, old)
+        self._move(new, path)
+        if name in self._made:
+            self._fs.delete(self._Path(old), True)
+        self._made[name] = {"."}
+        return entry
 
     def replace(self, name: str, df: DataFrame, tag: Mapping | None = None) -> dict:
         """Make ``df`` the new content of ``name`` (created if absent)."""
         numbers = self._log_numbers(name)
         number = numbers[-1] + 1 if numbers else 1
+        if self.fmt == "csv":
+            return self._replace_copy(name, df, tag, number)
         segment, rows = self._write_segment(name, df, number)
         return self._commit(name, [segment], df.schema, tag, number, rows)
 
@@ -175,7 +208,7 @@ class TableStore:
         """
         prev = self.latest(name)
         number = prev["version"] + 1 if prev else 1
-        segment = f"_seg-{number:012d}-{uuid.uuid4().hex[:8]}"
+        segment = self._new_segment(name, number)
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(observed, *[F.count_if(F.col(role_col) == F.lit(r)).alias(r) for r in roles])
         (counted.write.mode("errorifexists").format(self.fmt).options(**self.options)
@@ -208,6 +241,39 @@ class TableStore:
         return self._commit(name, segments, schema, tag, number, sum(kept_rows.values()),
                             {**kept_roles, **new}, kept_rows)
 
+    # -- old contents -----------------------------------------------------------
+    def _folders(self, path: str, prefix: str = "") -> list[str]:
+        where = self._Path(path)
+        if not self._fs.exists(where):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(where) if s.isDirectory()]
+        return sorted(n for n in names if n.startswith(prefix))
+
+    def superseded(self, name: str, keep: int = 1) -> list[str]:
+        """Segments on storage that none of the ``keep`` newest versions of ``name`` uses, whoever wrote them.
+
+        They are replaced contents and what failed writes left behind.
+        """
+        used = {s for n in self._log_numbers(name)[-keep:] for s in self._read_entry(name, n)["segments"]}
+        found = []
+        for segment in self._folders(self.table_path(name), "_seg-"):
+            parts = [segment]
+            if any(u.startswith(f"{segment}/") for u in used):
+                parts = [f"{segment}/{part}" for part in self._folders(f"{self.table_path(name)}/{segment}")]
+            found += [p for p in parts if p not in used]
+        return found
+
+    def remove_superseded(self, name: str, keep: int = 1) -> int:
+        """Delete the :meth:`superseded` segments that this store has written; returns how many.
+
+        Versions older than the ``keep`` newest can't be read afterwards.
+        """
+        own = self._made.get(name, set())
+        gone = [s for s in self.superseded(name, keep) if s.split("/")[0] in own]
+        for segment in gone:
+            self._fs.delete(self._Path(f"{self.table_path(name)}/{segment}"), True)
+        return len(gone)
+
     def role_rows(self, name: str, role: str) -> int:
         """Rows of the current version's parts with ``role``."""
         entry = self.latest(name)

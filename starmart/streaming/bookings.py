@@ -6,11 +6,12 @@ and started again without losing or double-counting rows:
 
 * the ingest appends rows to a Parquet folder through Spark's file sink,
   whose commit log makes each micro-batch visible exactly once;
-* the daily fact keeps per-(side, day) running totals in streaming state.
-  Days outside the calendar share one NULL group per side, so the state is
-  bounded by the calendar's length however late or old rows are, and no
-  watermark is needed.  Each micro-batch replaces the totals table with the
-  complete state, which makes a replayed batch harmless.
+* the daily fact keeps per-(side, day) running totals in streaming state, by
+  the bookings' real days, so the state has one row per day met and no
+  watermark is needed.  The calendar is applied on reading: days after one
+  run date join the fact once a later run date covers them.  Each micro-batch
+  replaces the totals table with the complete state, which makes a replayed
+  batch harmless.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from starmart.plans.mart import fill_daily
 from starmart.sources.tables import TableStore
 
 TOTALS_TABLE = "daily_totals"
+KEPT_VERSIONS = 10  # of the totals table, for readers that have begun before a micro-batch ends
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -53,27 +55,27 @@ def start_ingest(spark: SparkSession, source_folder: str, schema: StructType, ta
     return writer.start(target_folder)
 
 
-def daily_totals(flights: DataFrame, hotels: DataFrame, run_date: dt.date,
-                 start: dt.date = CALENDAR_START) -> DataFrame:
-    """Rows, price sum and priced rows per side and calendar day (batch or stream).
-
-    A day outside ``start``..``run_date`` (or NULL) maps to the side's NULL
-    group, exactly as a lookup in the calendar of those days would.
-    """
+def daily_totals(flights: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Rows, price sum and priced rows per side and day (batch or stream)."""
     def keyed(df: DataFrame, side: str, date_col: str) -> DataFrame:
-        d = F.col(date_col)
-        return df.select(F.lit(side).alias("side"),
-                         F.when((d >= F.lit(start)) & (d <= F.lit(run_date)), d).alias("date_id"),
+        return df.select(F.lit(side).alias("side"), F.col(date_col).alias("date_id"),
                          F.col("price").cast("decimal(38,0)").alias("price"))
     both = keyed(flights, "flight", "departure_date").unionByName(keyed(hotels, "hotel", "check_in_date"))
     return both.groupBy("side", "date_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"),
                                                F.count("price").alias("k"))
 
 
-def daily_fact_from_totals(totals: DataFrame) -> DataFrame:
-    """The daily bookings fact from per-side totals (at most two NULL days)."""
+def daily_fact_from_totals(totals: DataFrame, run_date: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
+    """The daily bookings fact from per-side totals (at most two NULL days).
+
+    A day outside ``start``..``run_date`` (or NULL) maps to the side's NULL
+    group, exactly as a lookup in the calendar of those days would.
+    """
+    day = F.when(F.col("date_id").between(F.lit(start), F.lit(run_date)), F.col("date_id"))
+
     def side(name: str) -> DataFrame:
-        t = totals.filter(F.col("side") == name)
+        t = totals.filter(F.col("side") == name).groupBy(day.alias("date_id")).agg(
+            *(F.sum(c).alias(c) for c in ("n", "s", "k")))
         return t.select(F.col("date_id").alias(f"{name}_day"), F.col("n").alias(f"total_{name}_bookings"),
                         rounded_mean("s", "k").alias(f"avg_{name}_price"))
     f, h = side("flight"), side("hotel")
@@ -84,15 +86,16 @@ def daily_fact_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def start_daily_fact(spark: SparkSession, flights_folder: str, hotels_folder: str, flight_schema: StructType,
-                     hotel_schema: StructType, store: TableStore, checkpoint: str, run_date: dt.date,
+                     hotel_schema: StructType, store: TableStore, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Maintain ``daily_totals`` in ``store`` from two booking streams."""
     flights = read_stream(spark, flights_folder, flight_schema, max_files_per_trigger)
     hotels = read_stream(spark, hotels_folder, hotel_schema, max_files_per_trigger)
-    totals = daily_totals(flights, hotels, run_date)
+    totals = daily_totals(flights, hotels)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         store.replace(TOTALS_TABLE, batch, tag={"epoch": str(epoch)})
+        store.remove_superseded(TOTALS_TABLE, keep=KEPT_VERSIONS)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -100,6 +103,6 @@ def start_daily_fact(spark: SparkSession, flights_folder: str, hotels_folder: st
     return writer.start()
 
 
-def current_daily_fact(store: TableStore) -> DataFrame:
-    """The daily fact as of the last completed micro-batch."""
-    return daily_fact_from_totals(store.read(TOTALS_TABLE))
+def current_daily_fact(store: TableStore, run_date: dt.date) -> DataFrame:
+    """The daily fact as of the last completed micro-batch, over the calendar up to ``run_date``."""
+    return daily_fact_from_totals(store.read(TOTALS_TABLE), run_date)

@@ -32,6 +32,30 @@ def test_landed_csv_is_one_copy_for_any_reader(spark):
     assert store.read("t").count() == store.rows("t") == 3
 
 
+def test_csv_of_another_run_is_set_aside_not_removed(spark):
+    root = fresh_dir(spark, "landing")
+    earlier, later = (TableStore(spark, root, fmt="csv", options=csv_options()) for _ in range(2))
+    earlier.replace("t", spark.range(5))
+    later.replace("t", spark.range(3))
+    later.replace("t", spark.range(2))
+    assert later.tables() == ["t"] and later.read("t").count() == 2
+    aside = later._folders(root, "_old-t-")
+    assert len(aside) == 1 and spark.read.csv(f"{root}/{aside[0]}", header=True).count() == 5
+
+
+def test_only_own_superseded_segments_are_removed(spark):
+    root = fresh_dir(spark, "tables")
+    earlier, later = TableStore(spark, root), TableStore(spark, root)
+    earlier.replace("t", spark.range(1))
+    later.replace("t", spark.range(2))
+    later.append("t", spark.range(3))
+    later.replace("t", spark.range(4))
+    assert len(later.superseded("t")) == 3
+    assert later.remove_superseded("t") == 2 and later.remove_superseded("t") == 0
+    assert later.superseded("t") == [earlier.history("t")[0]["segments"][0]]
+    assert later.read("t").count() == 4
+
+
 def test_unfinished_commit_is_ignored_and_does_not_block_the_next(spark):
     store = TableStore(spark, fresh_dir(spark, "tables"))
     store.replace("t", spark.range(4))
