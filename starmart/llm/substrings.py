@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from .storage import stored
 GRAM = 8                  # bytes that decide where anchors lie
 AT_ONCE = 1 << 19         # starts handled together
 CONTEXTS_A_TASK = 2000    # contexts whose suffixes are sorted together, on average
+CONTEXTS_AN_ANCHOR = 500  # contexts with the same bytes after the anchor that are sorted together, at most
 MIX, LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64((1 << 20) - 1)
 
 
@@ -130,7 +131,9 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     Runs of starts around an anchor are compared by hashes first: most are
     unique, or repeated as a whole.  What is left, mostly the edges of shared
     passages, is grouped by the bytes after the anchor, which equal strings have
-    in common, and its suffixes are sorted group by group.
+    in common, and its suffixes are sorted group by group.  A group too large to
+    be sorted in one place, as of a passage that very many texts quote, is dealt
+    out string by string instead, by a hash of each string.
 
     Returns per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans``
     (removed ranges as ``(start, end)`` in bytes) and ``kept`` (the other bytes).
@@ -158,9 +161,17 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         F.count(F.lit(1)).alias("times"), F.min(F.struct(*key, "start", "n")).alias("one")), "contexts")
     # Contexts that occur once may still share some of their strings with others of their group.
     open_groups = (contexts.groupBy("kept").agg(F.count(F.lit(1)).alias("contexts"), F.min("times").alias("fewest"))
-                   .where("contexts > 1 and fewest = 1").select("kept"))
-    compared = stored(contexts.join(open_groups, "kept").select("one.*", "kept", "times"), "compared")
-    groups = max(1, compared.count() // CONTEXTS_A_TASK)
+                   .where("contexts > 1 and fewest = 1").select("kept", "contexts"))
+    compared = stored(contexts.join(open_groups, "kept").select(
+        "one.*", "kept", "times", (F.col("contexts") > CONTEXTS_AN_ANCHOR).alias("crowded")), "compared")
+    crowded, others = compared.agg(F.count_if("crowded"), F.count_if(~F.col("crowded"))).first()
+    groups = max(1, others // CONTEXTS_A_TASK)
+    same_text = lambda other: texts["doc_id"].eqNullSafe(other["doc_id"]) & (texts["version"] == other["version"])
+
+    def with_wanted(chosen: DataFrame, *columns: str | Column) -> DataFrame:
+        """The texts that ``chosen`` contexts lie in, each with a list of these."""
+        wanted = chosen.groupBy(*key).agg(F.collect_list(F.struct("start", "n", "times", *columns)).alias("wanted"))
+        return texts.join(wanted, same_text(wanted)).select(texts["doc_id"], texts["version"], "text", "wanted")
 
     def cut_out(batches):
         for batch in batches:
@@ -172,12 +183,8 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 [batch["doc_id"].take(owner), batch["version"].take(owner), wanted.field("start"), wanted.field("times"),
                  wanted.field("task"), pa.array([c for o in out for c in o], pa.binary())],
                 [*key, "start", "times", "task", "context"])
-    wanted = compared.groupBy(*key).agg(F.collect_list(F.struct(
-        "start", "n", "times", F.pmod("kept", F.lit(groups)).alias("task"))).alias("wanted"))
-    same_text = lambda other: texts["doc_id"].eqNullSafe(other["doc_id"]) & (texts["version"] == other["version"])
-    pieces = (texts.join(wanted, same_text(wanted)).select(texts["doc_id"], texts["version"], "text", "wanted")
-              .mapInArrow(cut_out, T.StructType([id_field, *long("version", "start", "times", "task"),
-                                                 T.StructField("context", T.BinaryType())])))
+    pieces = with_wanted(compared.where("not crowded"), F.pmod("kept", F.lit(groups)).alias("task")).mapInArrow(
+        cut_out, T.StructType([id_field, *long("version", "start", "times", "task"), T.StructField("context", T.BinaryType())]))
 
     def sort_group(table: pa.Table) -> pa.Table:
         twice = repeated_starts(table["context"].to_pylist(), length)
@@ -191,7 +198,23 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                         [*key, "start", "n"])
     partly = pieces.groupBy("task").applyInArrow(sort_group, T.StructType([id_field, *long("version", "start", "n")]))
     wholly = runs.join(contexts.where("times > 1").select("kept", "whole"), ["kept", "whole"]).select(*key, "start", "n")
-    repeated = wholly.union(partly).groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
+    found = wholly.union(partly)
+    if crowded:
+        def hash_strings(batches):
+            for batch in batches:
+                for row, (text, wanted) in enumerate(zip(batch["text"].to_pylist(), batch["wanted"].to_pylist())):
+                    starts = np.concatenate([np.arange(w["start"], w["start"] + w["n"]) for w in wanted])
+                    hashes = [xxhash.xxh64_intdigest(text[a : a + length]) - (1 << 63) for a in starts.tolist()]
+                    owner = pa.array(np.full(len(starts), row))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc_id"].take(owner), batch["version"].take(owner), pa.array(starts),
+                         pa.array(np.repeat([w["times"] for w in wanted], [w["n"] for w in wanted])),
+                         pa.array(hashes, pa.int64())], [*key, "start", "times", "string"])
+        strings = stored(with_wanted(compared.where("crowded")).mapInArrow(
+            hash_strings, T.StructType([id_field, *long("version", "start", "times", "string")])), "strings")
+        twice = strings.groupBy("string").agg(F.sum("times").alias("times")).where("times > 1").select("string")
+        found = found.union(strings.join(twice, "string").select(*key, "start", F.lit(1).cast("long").alias("n")))
+    repeated = found.groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
 
     def remove(batches):
         for batch in batches:

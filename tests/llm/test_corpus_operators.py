@@ -163,23 +163,43 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty, labels).count() == 0
 
 
-def test_repeated_strings_match_brute_force(docs, empty):
-    length = 40
-    texts = [(t or "").encode() for t in TEXTS] + [TEXTS[4].encode(), TEXTS[4].encode()]
+def plainly_removed(texts, length):
+    """For each text its bytes, how many of them lie in repeated strings, and a hash of the others."""
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     want = []
-    for t in texts[: len(TEXTS)]:
+    for t in texts:
         cover = np.zeros(len(t) + 1, bool)
         for i in range(len(t) - length + 1):
             if times[t[i : i + length]] > 1:
                 cover[i : i + length] = True
         want.append((len(t), int(cover.sum()), hashlib.sha256(bytes(b for b, c in zip(t, cover) if not c)).hexdigest()))
+    return want
+
+
+def test_repeated_strings_match_brute_force(docs, empty):
+    length = 40
+    texts = [(t or "").encode() for t in TEXTS] + [TEXTS[4].encode(), TEXTS[4].encode()]
+    want = plainly_removed(texts, length)[: len(TEXTS)]
     rows = substrings.drop_repeated_spans(docs, length).collect()
     got = {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in rows}
     assert [got[i] for i in range(len(TEXTS))] == want and len(rows) == docs.count()
     assert substrings.drop_repeated_spans(empty, length).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_not_sorted_in_one_place(spark, monkeypatch):
+    most, whole = substrings.CONTEXTS_A_TASK, substrings.repeated_starts
+
+    def bounded(contexts, length):
+        assert len(contexts) <= most
+        return whole(contexts, length)
+    monkeypatch.setattr(substrings, "repeated_starts", bounded)
+    passage, own = prose(5, 20), [hashlib.sha512(str(i).encode()).hexdigest() for i in range(1500)]
+    texts = [f"{t[:64]}{passage}{t[64:]}" for t in own]
+    got = substrings.drop_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 40).collect()
+    found = {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in got}
+    assert found == dict(enumerate(plainly_removed([t.encode() for t in texts], 40)))
+
+
 @pytest.mark.parametrize("letters", [b"a", b"ab", b"abcdefgh"])
 def test_suffix_order_finds_all_repeats(letters):
     draw = random.Random(len(letters))
