@@ -15,9 +15,12 @@ LEADING = 2  # leading words that make levels of the tree
 def template(line: Column) -> Column:
     """The line's place in a tree of templates: number of words, leading words, then the rest.
 
-    Variable words count as one and the same.
+    Variable words count as one and the same, if enough other words with a
+    letter are left to tell the template: two, or half of a shorter line.
     """
-    general = F.when(line.rlike(r"[\d@/=_]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
+    masked = F.regexp_replace(line, VARIABLE, "<*>")
+    enough = F.regexp_count(masked, F.lit(r"\p{L}\S*+")) >= F.least(F.lit(2), n_words(line) / 2)
+    general = F.when(line.rlike(r"[\d@/=_]") & enough, masked).otherwise(line)
     return F.xxhash64(n_words(line), F.substring_index(general, " ", LEADING), general)
 
 
@@ -26,12 +29,12 @@ def n_words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: int = 4) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """Drop lines whose template occurs in ``min_documents`` or more documents, but for its first document.
 
     The first document is the one with the smallest ``doc_id``; it keeps the
-    line, so no text is lost from the corpus.  Lines of fewer than
-    ``min_words`` words stay everywhere.
+    line, so no text is lost from the corpus.  Lines without a
+    letter or digit, as blank ones, stay everywhere.
 
     Returns all rows and other columns of ``docs``, then ``text`` shortened,
     ``n_lines`` and ``n_dropped`` (in place of columns of those names).  NULL
@@ -40,7 +43,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: in
     """
     own = F.struct("doc_id", F.xxhash64("text").alias("version"))
     marked = stored(docs.where("text is not null").select(own.alias("own"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-                    .where(n_words(F.col("line")) >= min_words)
+                    .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
                     .select("own", "at", template(F.col("line")).alias("template")), "templates")
     recurring = (marked.groupBy("template").agg(F.countDistinct("own.doc_id").alias("n"), F.min("own.doc_id").alias("first"))
                  .where(F.col("n") >= min_documents).select("template", "first"))

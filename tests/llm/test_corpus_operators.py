@@ -276,7 +276,7 @@ def test_packed_pieces_hold_every_id_once(spark, docs, empty):
 
 
 def test_recurring_lines_stay_in_their_first_document(spark, docs, empty):
-    rows = [(i, f"Page {i} of the report\nown words {WORDS[i % 9]} of text {WORDS[i]}\nshort one") for i in range(12)]
+    rows = [(i, f"Page {i} of the report\nown words {WORDS[i % 9]} of text {WORDS[i]}\n\n---\n{i} {i}") for i in range(12)]
     rows += [(50, "Item 1 is in stock\nItem 2 is in stock\n" * 8), (51, None), (52, ""), (None, "Page 4 of the report")]
     got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_documents=10))
     assert got[0].text == rows[0][1] and got[0].n_dropped == 0
@@ -287,6 +287,12 @@ def test_recurring_lines_stay_in_their_first_document(spark, docs, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_short_lines_recur_too(spark):
+    rows = [(i, f"All rights reserved.\nown{WORDS[i]}\nThe.\n\n}}") for i in range(12)]
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[0].text == rows[0][1] and all(got[i].text == f"own{WORDS[i]}\n\n}}" for i in range(1, 12))
+
+
 def test_token_files_give_back_all_ids_in_order(spark, docs, empty):
     vocab, own = vocabulary(spark), None
     own = Encoder(vocab.value)
