@@ -163,6 +163,16 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty, labels).count() == 0
 
 
+def test_toxic_texts_of_good_quality_are_rejected(spark):
+    # Made-up texts; every fifth has one insult in it.
+    rows = [(i, prose(i, 40) + (" you idiot " if i % 5 == 0 else " ") + prose(i + 1000, 40)) for i in range(300)]
+    own = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    got = by_id(quality.judge_quality(own, labels))
+    assert all(got[i].kept == (i % 5 > 0) for i in range(300) if not got[i].base_failed)
+    assert any(not got[i].base_failed for i in range(200, 300, 5))
+
+
 def plainly_removed(texts, length):
     """For each text its bytes, how many of them lie in repeated strings, and a hash of the others."""
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
