@@ -21,9 +21,9 @@ from starmart.session import read_source
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or no language for half the words."""
+    """Drop documents without a recognisable language: no letters, or words that fit none; texts may mix languages."""
     found = identify_languages(docs)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)).select("doc_id").distinct()
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("confidence") < 0.5)).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -167,13 +167,14 @@ class Scores(dict):
 
 
 def label_texts(texts: list[str], scores: Scores) -> np.ndarray:
-    """For each text, the expected share of its words in each language; zeros if it has no letter."""
-    model, out = scores.model, np.zeros((len(texts), len(scores.model.languages)))
+    """For each text, the expected share of its words in each language, then the mean probability of each
+    word's likeliest language; zeros if it has no letter."""
+    model, out = scores.model, np.zeros((len(texts), len(scores.model.languages) + 1))
     if len(scores) > KEPT_WORDS:
         scores.forget()
     index = [np.fromiter(map(scores.__getitem__, words), np.int64, len(words)) for words in map(str.split, texts)]
     index = [i[i > 0] for i in index]
-    table = np.array(scores.rows).reshape(-1, out.shape[1])
+    table = np.array(scores.rows).reshape(-1, len(model.languages))
     sizes = np.array([len(i) for i in index])
     full = np.nonzero(sizes)[0]
     for part in np.split(full, np.nonzero(np.diff(np.cumsum(sizes[full]) // WORDS_AT_ONCE))[0] + 1):
@@ -182,6 +183,7 @@ def label_texts(texts: list[str], scores: Scores) -> np.ndarray:
             starts = np.zeros(sizes[part].sum(), bool)
             starts[first] = True
             chance, _ = forward_backward(table[np.concatenate([index[i] for i in part])], starts, model.moves)
+            chance = np.column_stack([chance, chance.max(1)])
             out[part] = np.add.reduceat(chance, first) / sizes[part][:, None]
     return out
 
@@ -210,7 +212,8 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     text alone.
 
     Returns per row of ``docs``: ``doc_id``, ``lang_pred`` (the language of most
-    words), ``score`` (their expected share) and ``shares`` by language.  A text
+    words), ``score`` (their expected share), ``confidence`` (how sure each word's
+    language is, on average, whichever it is) and ``shares`` by language.  A text
     that is NULL or has no letter is ``und`` with score 0, as is every text if
     there is nothing to learn from.  Repeated rows are judged each; other
     columns are ignored.
@@ -218,21 +221,22 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     model = train(training_runs(docs if learn_from is None else docs.where(learn_from)))
     sent = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType()),
+                           T.StructField("score", T.DoubleType()), T.StructField("confidence", T.DoubleType()),
                            T.StructField("shares", T.MapType(T.StringType(), T.DoubleType()))])
 
     def identify(batches):
         scores = None if sent.value is None else Scores(sent.value)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            shares = np.zeros((len(texts), 1))
+            shares = np.zeros((len(texts), 2))
             if scores is not None and texts:
                 shares = np.concatenate([label_texts(texts[i : i + TEXTS_AT_ONCE], scores)
                                          for i in range(0, len(texts), TEXTS_AT_ONCE)])
+            shares, sure = shares[:, :-1], np.minimum(shares[:, -1], 1.0)
             names = [UNKNOWN] if scores is None else scores.model.languages
             best, top = shares.argmax(1).tolist(), np.minimum(shares.max(1), 1.0)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([names[b] if s else UNKNOWN for b, s in zip(best, top)], pa.string()),
-                 pa.array(top), pa.array([list(zip(names, row)) if any(row) else [] for row in shares.tolist()],
+                 pa.array(top), pa.array(sure), pa.array([list(zip(names, row)) if any(row) else [] for row in shares.tolist()],
                                          pa.map_(pa.string(), pa.float64()))], schema.fieldNames())
     return docs.select("doc_id", "text").mapInArrow(identify, schema)

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import (components, decontamination, language, line_templates, packing, quality, secret_scan, sharding,
                           simhash, substrings, token_files)
 from starmart.llm.tokens import Encoder, vocabulary
@@ -128,6 +129,16 @@ def test_languages_of_mixed_and_odd_texts(spark, docs, empty):
     assert language.identify_languages(empty).count() == 0
 
 
+def test_texts_in_three_languages_are_kept(spark):
+    # Three made-up languages that differ in their syllables, and a text with a third of its words in each.
+    speech = {"aa": ["bako", "tumi", "kora", "bami"], "yy": ["xiv", "quiv", "vixi", "quix"], "zz": ["schel", "grent", "pflich", "strend"]}
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choice(words) for _ in range(50)), lang) for i in range(20) for lang, words in [list(speech.items())[i % 3]]]
+    rows += [(100, " ".join(rows[i][1] for i in range(3)), None), (101, "12 !", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert set(by_id(kept)) == {*range(20), 100}
+
+
 def test_forward_backward_matches_all_label_sequences():
     from itertools import product
     draw = np.random.default_rng(0)
