@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir, read_source
-from . import (decontamination, language, line_templates, packing, quality, secret_scan, sharding, simhash, substrings,
-               token_files)
+from . import (decontamination, hard_negatives, language, line_templates, nearest, packing, quality, secret_scan,
+               sharding, simhash, substrings, token_files, whitening)
 from .tokens import vocabulary
+from .vectors import finite_vectors
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +82,29 @@ def recurring_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines whose template ten or more documents share."""
     return line_templates.drop_recurring_lines(read_source(spark, root, "documents"), min_documents=10).select(
         "doc_id", "n_lines", "n_dropped", "text")
+
+
+def whole_entries(column: str):
+    """Each entry in steps of 1/256, rounded down to a whole number."""
+    return F.transform(column, lambda c: F.floor(c.cast("double") * 256))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_source(spark, root, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four main axes of all of them, at variance one."""
+    vectors = finite_vectors(read_source(spark, root, "embeddings"), "embedding")
+    return whitening.whiten(vectors.select("vec_id", whole_entries("embedding").alias("x"))).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def mined_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; each seventh one gets the next label, as labelling errors would."""
+    vectors = finite_vectors(read_source(spark, root, "embeddings"), "embedding")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), whole_entries("embedding").alias("x"))
+    return hard_negatives.mine_hard_negatives(rows, rows.where(F.col("vec_id") % 100 == 0))
