@@ -57,7 +57,10 @@ def main(argv: list[str] | None = None) -> None:
         tables = {t: f"{args.source.rstrip('/')}/{t}.parquet" for t in SOURCE_TABLES}
         source = register_parquet_tables(spark, f"travel_source_{uuid.uuid4().hex[:8]}", f"{root}/catalog", tables)
         run_ts = args.run_ts or default_run_ts(args.run_date)
-        elt_job(spark, source, args.run_date, run_ts, root, fail_on_check=not args.no_fail_on_check).show(50)
+        try:
+            elt_job(spark, source, args.run_date, run_ts, root, fail_on_check=not args.no_fail_on_check).show(50)
+        finally:
+            source.forget()
     elif args.command == "snapshot":
         from starmart.jobs.snapshot import snapshot_job
         from starmart.sources.tables import TableStore

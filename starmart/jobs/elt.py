@@ -1,11 +1,11 @@
 """The daily ELT job: land, stage, build the mart, check it.
 
-Every step writes whole tables through a :class:`TableStore`, tagged with
-the run's date and instant.  A step whose tables already carry the tag is
-complete and is skipped, so a run that stopped anywhere (between steps or in
-the middle of a write, which never becomes visible) can simply be started
-again with the same arguments and ends with the same tables as one
-uninterrupted run.  A rerun with a new instant rebuilds and replaces.
+Every step writes whole tables and marks each with the run's date and instant.
+A table that already carries the run's mark is complete and is skipped, so a
+run that stopped anywhere (between steps or in the middle of a write, which
+never becomes visible) can simply be started again with the same arguments and
+ends with the same tables as one uninterrupted run.  A run with a new instant
+rebuilds and replaces.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starmart.operators.partitioning import spread
 from starmart.plans import checks, mart
 from starmart.plans.schemas import SOURCE_SCHEMAS, source_schema
-from starmart.sources.csv import NULL_TOKENS, apply_declared_types, csv_options, read_csv, read_csv_inferred
-from starmart.sources.tables import TableStore
+from starmart.sources.csv import NULL_TOKENS, apply_declared_types, read_csv, read_csv_inferred, write_csv
+from starmart.sources.folders import has_mark, names_in, put_mark
+from starmart.sources.tables import TableStore, quoted
 
 MART_TABLES = ("dim_aircrafts", "dim_airlines", "dim_airports", "dim_customers", "dim_hotels", "dim_date",
                "fact_flight_bookings", "fact_hotel_bookings", "fact_daily_bookings")
@@ -33,21 +34,18 @@ class QualityCheckFailed(RuntimeError):
     """Raised after the report is written when a data check failed."""
 
 
-def run_tag(run_date: dt.date, run_ts: dt.datetime) -> dict[str, str]:
-    return {"run_date": run_date.isoformat(), "run_ts": run_ts.isoformat()}
+def run_label(run_date: dt.date, run_ts: dt.datetime) -> str:
+    """What marks the tables written by one run."""
+    return f"run-{run_date:%Y%m%d}-{run_ts:%Y%m%dT%H%M%S%f}"
 
 
-def is_done(store: TableStore, name: str, tag: Mapping[str, str] | None) -> bool:
-    """True when the current version of ``name`` was written by run ``tag``."""
-    if tag is None:
-        return False
-    entry = store.latest(name)
-    return entry is not None and entry.get("tag") == dict(tag)
-
-
-def _replace(store: TableStore, name: str, build, tag) -> None:
-    if not is_done(store, name, tag):
-        store.replace(name, build(), tag)
+def _replace(store: TableStore, name: str, build, run: str | None) -> None:
+    """Replace a table, unless it is marked as this run's; runs without a label always write."""
+    if run is None:
+        store.replace(name, build())
+    elif not store.marked(name, run):
+        store.replace(name, build())
+        store.mark(name, run)
 
 
 # Independent table writes submitted at once; Spark runs their jobs side by
@@ -73,59 +71,36 @@ def run_concurrently(tasks: Mapping[str, Callable[[], object]]) -> dict[str, obj
 
 
 # -- landing ---------------------------------------------------------------------------------
-# Rows per landed CSV file: each file is parsed by one task, so this bounds
-# the work of a task when staging a large table.
+# Rows per landed CSV file.  A file whose texts hold line breaks is parsed by
+# one task, so this bounds the work of a task when staging a large table.
 LANDED_ROWS_PER_FILE = 1_000_000
 
 
-def landing_store(spark: SparkSession, landing_root: str, run_date: dt.date,
-                  multi_line: bool = True) -> TableStore:
-    """The run date's landing folder, one headed CSV dataset per table."""
-    options = {**csv_options(multi_line), "maxRecordsPerFile": str(LANDED_ROWS_PER_FILE)}
-    return TableStore(spark, f"{landing_root.rstrip('/')}/{run_date.isoformat()}", fmt="csv", options=options)
-
+def landing_folder(landing_root: str, run_date: dt.date) -> str:
+    return f"{landing_root.rstrip('/')}/{run_date.isoformat()}"
 
-def land_tables(source, store: TableStore, tag: Mapping[str, str] | None = None) -> list[str]:
-    """Land every table the source lists as headed CSV; returns the names."""
-    names = source.list_tables()
-    run_concurrently({name: (lambda n=name: _replace(store, n, lambda: source.read(n), tag))
-                      for name in names})
-    return names
 
-
-def landed_counts(store: TableStore, names) -> DataFrame:
-    """Data lines written for each landed table (counted by the writing job)."""
-    rows = [(n, store.rows(n)) for n in names]
-    return store.spark.createDataFrame(rows, "table_name string, rows bigint")
+def land_tables(spark: SparkSession, source, folder: str, run: str | None = None) -> dict[str, int]:
+    """Land every table the source lists as headed CSV, ``folder/<table>``; returns the data lines of each."""
+    def land(name: str) -> int:
+        path = f"{folder}/{name}"
+        if run is not None and has_mark(spark, path, run):
+            return read_csv(spark, path).count()
+        rows = write_csv(source.read(name), path, LANDED_ROWS_PER_FILE)
+        if run is not None:
+            put_mark(spark, path, run)
+        return rows
+    return run_concurrently({name: (lambda n=name: land(n)) for name in source.list_tables()})
 
 
 # -- staging -------------------------------------------------------------------------------------
-def landed_entries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Landed tables of one run-date folder: table name -> paths to read.
-
-    Accepts a ``<table>.csv`` file or folder, and a folder per table, either
-    a plain CSV folder or a landing store's versioned table.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    store = TableStore(spark, folder, fmt="csv")
-    out: dict[str, list[str]] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith((".", "_")):
-            continue
-        stem = name[:-4] if name.lower().endswith(".csv") else name
-        if status.isDirectory() and store.exists(name):
-            entry = store.latest(name)
-            out[stem] = [f"{store.table_path(name)}/{s}" for s in entry["segments"]]
-        elif status.isDirectory() or name.lower().endswith(".csv"):
-            out[stem] = [status.getPath().toString()]
-    return out
+def landed_entries(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Landed tables of one run-date folder: table name -> path, from ``<table>`` folders and ``<table>.csv`` files."""
+    names = [n for n in names_in(spark, folder) if not n.startswith((".", "_"))]
+    return {n[:-4] if n.lower().endswith(".csv") else n: f"{folder}/{n}" for n in names}
 
 
-def read_landed_typed(spark: SparkSession, paths: list[str], table: str,
-                      tokens=NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+def read_landed_typed(spark: SparkSession, path: str, table: str, tokens=NULL_TOKENS) -> DataFrame:
     """A landed table read as text, NULL tokens removed, declared types applied.
 
     The text is read with the declared column names, and the reader checks
@@ -133,21 +108,21 @@ def read_landed_typed(spark: SparkSession, paths: list[str], table: str,
     """
     schema = source_schema(table)
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    texts = read_csv(spark, paths, as_text, multi_line=multi_line)
-    return apply_declared_types(texts, schema, tokens)
+    return apply_declared_types(read_csv(spark, path, as_text), schema, tokens)
 
 
-def stage_landed(spark: SparkSession, folder: str, staging: TableStore,
-                 tag: Mapping[str, str] | None = None, tokens=NULL_TOKENS) -> list[str]:
-    """Load each landed table into a staging table: with its declared schema, else with inferred types."""
-    entries = dict(sorted(landed_entries(spark, folder).items()))
+def stage_landed(spark: SparkSession, folder: str, staging: TableStore, tokens, run: str | None = None) -> list[str]:
+    """Load each landed table into a staging table: with its declared schema, else with inferred types.
+
+    Fields equal to one of ``tokens`` become NULL.
+    """
+    entries = landed_entries(spark, folder)
 
-    def read(name: str, paths: list[str]) -> DataFrame:
+    def read(name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
-            return read_landed_typed(spark, paths, name, tokens)
-        return read_csv_inferred(spark, paths, tokens)
-    run_concurrently({name: (lambda n=name, p=paths: _replace(staging, n, lambda: read(n, p), tag))
-                      for name, paths in entries.items()})
+            return read_landed_typed(spark, entries[name], name, tokens)
+        return read_csv_inferred(spark, entries[name], tokens)
+    run_concurrently({name: (lambda n=name: _replace(staging, n, lambda: read(n), run)) for name in entries})
     return list(entries)
 
 
@@ -156,7 +131,7 @@ def staged_counts(staging: TableStore, names) -> DataFrame:
     parts = []
     for n in names:
         df = staging.read(n)
-        nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
+        nulls = sum((F.count_if(F.col(quoted(c)).isNull()) for c in df.columns), F.lit(0))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), nulls.cast("bigint").alias("null_cells"))
                      .select(F.lit(n).alias("table_name"), "row_count", "null_cells"))
     out = parts[0]
@@ -170,7 +145,7 @@ def staged_columns(staging: TableStore, names) -> DataFrame:
     out = None
     for name in names:
         df = staging.read(name)
-        nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
+        nulls = [F.count_if(F.col(quoted(c)).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)]
         columns = F.explode(F.array(*(F.struct(
             F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
             F.lit(f.dataType.simpleString()).alias("column_type"), F.col(f"n{i}").alias("null_cells"))
@@ -183,7 +158,7 @@ def staged_columns(staging: TableStore, names) -> DataFrame:
 
 # -- mart ------------------------------------------------------------------------------------------
 def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, DataFrame], run_date: dt.date,
-               run_ts: dt.datetime, tag: Mapping[str, str] | None = None) -> list[str]:
+               run_ts: dt.datetime, run: str | None = None) -> list[str]:
     """Write the nine mart tables: dimensions, then facts, then the daily fact.
 
     Facts read the stored dimensions, and the daily fact reads the stored
@@ -192,11 +167,11 @@ def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, Data
     ``staged`` holds plain scans of stored tables.
     """
     def dimension(name: str, source: str):
-        return lambda: _replace(store, name, lambda: mart.build_dimension(name, staged[source], run_ts), tag)
+        return lambda: _replace(store, name, lambda: mart.build_dimension(name, staged[source], run_ts), run)
 
     stage_one = {name: dimension(name, source) for name, (source, _, _) in mart.DIMENSIONS.items()}
     stage_one["dim_date"] = lambda: _replace(store, "dim_date",
-                                             lambda: mart.build_calendar(spark, run_date, run_ts), tag)
+                                             lambda: mart.build_calendar(spark, run_date, run_ts), run)
     run_concurrently(stage_one)
 
     def dim_rows():
@@ -211,19 +186,18 @@ def build_mart(spark: SparkSession, store: TableStore, staged: Mapping[str, Data
         return mart.build_fact_hotel_bookings(spread(staged["hotel_bookings"]), store.read("dim_customers"),
                                               store.read("dim_hotels"), dim_rows())
 
-    run_concurrently({"fact_flight_bookings": lambda: _replace(store, "fact_flight_bookings", flights, tag),
-                      "fact_hotel_bookings": lambda: _replace(store, "fact_hotel_bookings", hotels, tag)})
+    run_concurrently({"fact_flight_bookings": lambda: _replace(store, "fact_flight_bookings", flights, run),
+                      "fact_hotel_bookings": lambda: _replace(store, "fact_hotel_bookings", hotels, run)})
     _replace(store, "fact_daily_bookings", lambda: mart.build_fact_daily_bookings(
         store.read("fact_flight_bookings"), store.read("fact_hotel_bookings"), store.read("dim_date"),
-        mart.calendar_size(run_date)), tag)
+        mart.calendar_size(run_date)), run)
     return list(MART_TABLES)
 
 
-def write_quality_report(store: TableStore, tag: Mapping[str, str] | None = None,
-                         fail_on_check: bool = True) -> DataFrame:
+def write_quality_report(store: TableStore, run: str | None = None, fail_on_check: bool = True) -> DataFrame:
     """Run the 47 mart checks, store the report, then raise if any failed."""
     _replace(store, REPORT_TABLE,
-             lambda: checks.mart_quality_report({n: store.read(n) for n in MART_TABLES}), tag)
+             lambda: checks.mart_quality_report({n: store.read(n) for n in MART_TABLES}), run)
     report = store.read(REPORT_TABLE)
     if fail_on_check:
         failed = report.filter(~F.col("passed")).select("table_name", "column_name", "check_name").collect()
@@ -236,8 +210,8 @@ def write_quality_report(store: TableStore, tag: Mapping[str, str] | None = None
 def stored_counts(stores_and_names) -> DataFrame:
     """(table_name, row_count) of every stored table.
 
-    The counts are those observed by the jobs that wrote the current
-    versions, read from the commit log (one small row per table).
+    The counts are those observed by the writing jobs, or taken from the
+    files' footers (one small row per table).
     """
     spark = None
     rows = []
@@ -248,23 +222,23 @@ def stored_counts(stores_and_names) -> DataFrame:
 
 
 def elt_job(spark: SparkSession, source, run_date: dt.date, run_ts: dt.datetime, root: str,
-            fail_on_check: bool = True, tokens=("",)) -> DataFrame:
+            fail_on_check: bool = True, tokens=("",), stores: type[TableStore] = TableStore) -> DataFrame:
     """Land, stage, build and check the mart for one run date.
 
     ``source`` lists and reads the source tables (see
-    :mod:`starmart.sources.catalog`).  Outputs go under ``root``:
-    ``landing/<run_date>/<table>``, ``staging/<table>``, ``mart/<table>``
-    and ``mart/quality_report``.  ``tokens`` are the texts read as NULL: the job
-    lands NULL as an empty field, so other text is kept as it is.  Returns (table_name, row_count) of the
+    :mod:`starmart.sources.catalog`).  Outputs go under ``root``: headed CSV in
+    ``landing/<run_date>/<table>``, and the tables of the stores ``staging`` and
+    ``mart``, the latter with ``quality_report``.  ``tokens`` are the texts read
+    as NULL: the job lands NULL as an empty field, so other text is kept as it
+    is.  ``stores`` makes the two stores.  Returns (table_name, row_count) of the
     staging and mart tables.
     """
     root = root.rstrip("/")
-    tag = run_tag(run_date, run_ts)
-    landing = landing_store(spark, f"{root}/landing", run_date)
-    staging = TableStore(spark, f"{root}/staging")
-    mart_store = TableStore(spark, f"{root}/mart")
-    land_tables(source, landing, tag)
-    staged = stage_landed(spark, landing.root, staging, tag, tokens)
-    build_mart(spark, mart_store, {n: staging.read(n) for n in staged}, run_date, run_ts, tag)
-    write_quality_report(mart_store, tag, fail_on_check)
+    run = run_label(run_date, run_ts)
+    landing = landing_folder(f"{root}/landing", run_date)
+    staging, mart_store = stores(spark, f"{root}/staging"), stores(spark, f"{root}/mart")
+    land_tables(spark, source, landing, run)
+    staged = stage_landed(spark, landing, staging, tokens, run)
+    build_mart(spark, mart_store, {n: staging.read(n) for n in staged}, run_date, run_ts, run)
+    write_quality_report(mart_store, run, fail_on_check)
     return stored_counts([(staging, staged), (mart_store, MART_TABLES)])

@@ -94,16 +94,18 @@ def broken_rules(table: str, rows: DataFrame, parents: Mapping[str, DataFrame])
 
     Of exact copies all but one break the primary key; rows that share a key but
     differ all do.  Copies are counted first and spelled out last, so keys and
-    references are judged once for each distinct row.
+    references are judged once for each distinct row.  One shuffle by the key
+    serves both the counting of copies and the comparison of rows with that key.
+    ``parents`` hold the keys of the parent tables, each once.
     """
     reason = lambda broken, rule, column=None: F.when(
         broken, F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name")))
-    judged = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    judged = rows.repartition(*PRIMARY_KEYS[table]).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     judged = judged.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy(*PRIMARY_KEYS[table])))
     found = []
     for child, column, parent, key in FOREIGN_KEYS:
         if child == table:
-            keys = parents[parent].select(F.col(key).alias(f"known_{column}")).distinct()
+            keys = parents[parent].select(F.col(key).alias(f"known_{column}"))
             judged = judged.join(keys, F.col(column) == F.col(f"known_{column}"), "left")
             found.append(reason(F.col(column).isNotNull() & F.col(f"known_{column}").isNull(), "foreign_key", column))
     found += [reason(F.char_length(column) > most, "length", column) for t, column, most in MAX_LENGTHS if t == table]
@@ -116,11 +118,18 @@ def constrained_load(store: TableStore, sources: Mapping[str, DataFrame]) -> Dat
     """Load the booking tables under their declared constraints; returns the broken rules.
 
     Rows that break no rule replace table ``<name>`` of the store, the others
-    replace ``<name>_rejected``, whole and with their reasons.
+    replace ``<name>_rejected``, whole and with their reasons.  The parents' keys are
+    stored first: a join with a stored table can split the rows of a busy
+    customer, one with the result of a grouping can't.
     """
+    parents = {}
+    for _, _, parent, key in FOREIGN_KEYS:
+        if parent not in parents:
+            store.replace(f"{parent}_keys", sources[parent].select(key).distinct())
+            parents[parent] = store.read(f"{parent}_keys")
     broken = []
     for side, table in (("flight", "flight_bookings"), ("hotel", "hotel_bookings")):
-        judged = broken_rules(table, sources[table], sources).persist()
+        judged = broken_rules(table, sources[table], parents).persist()
         try:
             store.replace(table, judged.where(F.size("reasons") == 0).drop("reasons"))
             store.replace(f"{table}_rejected", judged.where(F.size("reasons") > 0))

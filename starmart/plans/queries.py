@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,7 @@ from starmart.jobs.catch_up import catch_up
 from starmart.jobs.elt import (
     build_mart,
     land_tables,
-    landed_counts,
-    landing_store,
+    landing_folder,
     run_concurrently,
     stored_counts,
     write_quality_report,
@@ -49,7 +49,7 @@ from starmart.operators.partitioning import spread
 from starmart.plans import analyses, checks, history, landing, mart, reports, schemas
 from starmart.session import fresh_dir, read_source
 from starmart.sources.catalog import register_parquet_tables
-from starmart.sources.csv import csv_options
+from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.statements import parameterized_query
 from starmart.sources.tables import TableStore
 
@@ -527,11 +527,11 @@ def snapshot_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -
 # -- sinks, sources and jobs ---------------------------------------------------------------------
 def customers_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write customers twice to one CSV location and read it back."""
-    store = TableStore(spark, fresh_dir(spark, "csv"), fmt="csv", options=csv_options())
+    path = f"{fresh_dir(spark, 'csv')}/customers"
     customers = read_source(spark, root, "customers")
-    store.replace("customers", customers)
-    store.replace("customers", customers)
-    return store.read("customers")
+    write_csv(customers, path)
+    write_csv(customers, path)
+    return read_csv(spark, path, customers.schema)
 
 
 def customer_trips_in_period(spark: SparkSession, root: str, cid: int = 1000001,
@@ -544,20 +544,22 @@ def customer_trips_in_period(spark: SparkSession, root: str, cid: int = 1000001,
                                bookings=read_source(spark, root, "flight_bookings"))
 
 
+@contextmanager
 def source_database(spark: SparkSession, root: str):
-    """The seven source tables exposed as a catalog database (no copy)."""
-    name = f"travel_source_{uuid.uuid4().hex[:8]}"
-    location = fresh_dir(spark, "catalog")
+    """The seven source tables exposed as a catalog database for the time of a job (no copy)."""
     tables = {t: f"{root.rstrip('/')}/{t}.parquet" for t in schemas.SOURCE_TABLES}
-    return register_parquet_tables(spark, name, location, tables)
+    source = register_parquet_tables(spark, f"travel_source_{uuid.uuid4().hex[:8]}", fresh_dir(spark, "catalog"), tables)
+    try:
+        yield source
+    finally:
+        source.forget()
 
 
 def extract_schema(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Land every table of the source database as CSV under the run date."""
-    source = source_database(spark, root)
-    store = landing_store(spark, fresh_dir(spark, "landing"), run_date)
-    names = land_tables(source, store)
-    return landed_counts(store, names)
+    """Land every table of the source database as CSV under the run date; data lines of each."""
+    with source_database(spark, root) as source:
+        landed = land_tables(spark, source, landing_folder(fresh_dir(spark, "landing"), run_date))
+    return spark.createDataFrame(sorted(landed.items()), "table_name string, rows bigint")
 
 
 def mart_build(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
@@ -575,8 +577,9 @@ def elt_job(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, run_ts
     The test tables carry deliberate defects, so checks are reported without
     failing the run unless ``fail_on_check``.
     """
-    return run_elt_job(spark, source_database(spark, root), run_date, _ts(run_date, run_ts),
-               fresh_dir(spark, "elt"), fail_on_check=fail_on_check)
+    with source_database(spark, root) as source:
+        return run_elt_job(spark, source, run_date, _ts(run_date, run_ts), fresh_dir(spark, "elt"),
+                           fail_on_check=fail_on_check)
 
 
 def catch_up_nights(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,12 @@ class CatalogSource:
     def read(self, name: str) -> DataFrame:
         return spread(self.spark.table(f"`{self.database}`.`{name}`"))
 
+    def forget(self) -> None:
+        """Take the database out of the catalog; the data of its external tables stays."""
+        for name in self.list_tables():
+            self.spark.sql(f"DROP TABLE `{self.database}`.`{name}`")
+        self.spark.sql(f"DROP DATABASE `{self.database}`")
+
 
 def register_parquet_tables(spark: SparkSession, database: str, location: str,
                             tables: Mapping[str, str]) -> CatalogSource:

@@ -2,10 +2,10 @@
 
 Statements take SQL text with named parameter markers (``:name``); values
 are bound by Spark as literals, never pasted into the text, so a value
-holding quotes or SQL is only a value.  A write computes the table's next
-version from the current one and commits it as a new version of the
-:class:`TableStore`, so each statement is all-or-nothing: if it fails, the
-table stays as it was.
+holding quotes or SQL is only a value.  A write rewrites the parts of the
+stored table that hold a matching row and leaves the files of the others
+alone; if it fails, the table stays as it was.  Each statement, also one
+without a match, gives the table a new version number.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.tables import TableStore
+from starmart.sources.folders import names_in
+from starmart.sources.tables import PART, TableStore, quoted
+
+VERSION = "version-"
 
 
 def parameterized_query(spark: SparkSession, sql: str, args: Mapping[str, object] | None = None,
@@ -29,49 +32,54 @@ def parameterized_query(spark: SparkSession, sql: str, args: Mapping[str, object
     return spark.sql(sql, args=dict(args or {}), **tables)
 
 
-def _condition_count(spark: SparkSession, current: DataFrame, condition: str, args) -> tuple[DataFrame, str]:
-    flag = f"__match_{uuid.uuid4().hex[:8]}"
-    marked = spark.sql(f"SELECT *, coalesce(({condition}), false) AS {flag} FROM {{t}}", args=dict(args or {}),
-                       t=current)
-    return marked, flag
+def version(store: TableStore, table: str) -> int:
+    """How many statements the table's present content has been through."""
+    found = [n[len(VERSION) + 1:] for n in names_in(store.spark, store.path(table)) if n.startswith(f"_{VERSION}")]
+    return max(map(int, found), default=0)
 
 
-def delete_where(store: TableStore, table: str, condition: str,
-                 args: Mapping[str, object] | None = None) -> int:
+def _rewrite(store: TableStore, table: str, condition: str, args, change) -> int:
+    """Rewrite the parts with rows where ``condition`` is true; returns how many rows those are.
+
+    ``change`` turns rows, with a flag column for the matching ones, into new rows.
+    """
+    flag, part = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("matches", "part"))
+    before = version(store, table)
+    own_part: Column = F.regexp_extract(F.col("_metadata.file_path"), f"{PART}=([^/]*)/", 1)
+    marked = store.spark.sql(f"SELECT *, coalesce(({condition}), false) AS {flag} FROM {{t}}", args=dict(args or {}),
+                             t=store.read(table).select("*", own_part.alias(part)))
+    hit = {r[0]: r[1] for r in marked.where(flag).groupBy(part).count().collect()}
+    if hit and "" in hit:  # the table has content outside of parts, which is only replaced as a whole
+        store.replace(table, change(marked, flag).drop(flag, part))
+    elif hit:
+        parts = marked.where(F.col(part).isin(*hit))
+        store.replace_parts(table, change(parts, flag).drop(flag), part, list(hit))
+    store.mark(table, f"{VERSION}{before + 1}")
+    return sum(hit.values())
+
+
+def delete_where(store: TableStore, table: str, condition: str, args: Mapping[str, object] | None = None) -> int:
     """Remove the rows where ``condition`` is true (NULL is not true); returns how many."""
-    spark = store.spark
-    current = store.read(table)
-    marked, flag = _condition_count(spark, current, condition, args)
-    affected = marked.agg(F.count_if(F.col(flag))).collect()[0][0]
-    if affected:
-        store.replace(table, marked.filter(~F.col(flag)).drop(flag))
-    return int(affected)
+    return _rewrite(store, table, condition, args, lambda rows, flag: rows.where(~F.col(flag)))
 
 
 def update_where(store: TableStore, table: str, assignments: Mapping[str, str], condition: str,
                  args: Mapping[str, object] | None = None) -> int:
     """Set columns to SQL expressions where ``condition`` is true; returns rows updated."""
-    spark = store.spark
-    current = store.read(table)
-    marked, flag = _condition_count(spark, current, condition, args)
-    affected = marked.agg(F.count_if(F.col(flag))).collect()[0][0]
-    if affected:
-        sets = ", ".join(f"CASE WHEN {flag} THEN CAST(({expr}) AS {current.schema[col].dataType.simpleString()})"
-                         f" ELSE `{col}` END AS `{col}`" for col, expr in assignments.items())
-        keep = ", ".join(f"`{c}`" for c in current.columns if c not in assignments)
-        updated = spark.sql(f"SELECT {keep + ', ' if keep else ''}{sets} FROM {{t}}", args=dict(args or {}),
-                            t=marked)
-        store.replace(table, updated.select(*current.columns))
-    return int(affected)
+    def change(rows: DataFrame, flag: str) -> DataFrame:
+        columns = [f"CASE WHEN {flag} THEN CAST(({assignments[f.name]}) AS {f.dataType.simpleString()}) "
+                   f"ELSE {quoted(f.name)} END AS {quoted(f.name)}" if f.name in assignments else quoted(f.name)
+                   for f in rows.schema.fields]
+        return store.spark.sql(f"SELECT {', '.join(columns)} FROM {{t}}", args=dict(args or {}), t=rows)
+    return _rewrite(store, table, condition, args, change)
 
 
 def insert_values(store: TableStore, table: str, values: Mapping[str, str],
                   args: Mapping[str, object] | None = None) -> int:
     """Append one row given as column -> SQL expression (use markers for values)."""
-    spark = store.spark
-    current = store.read(table)
-    exprs = ", ".join(f"CAST(({values[c]}) AS {current.schema[c].dataType.simpleString()}) AS `{c}`"
-                      for c in current.columns)
-    row = spark.sql(f"SELECT {exprs}", args=dict(args or {}))
-    store.append(table, row)
+    before = version(store, table)
+    exprs = ", ".join(f"CAST(({values[f.name]}) AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
+                      for f in store.read(table).schema.fields)
+    store.append(table, store.spark.sql(f"SELECT {exprs}", args=dict(args or {})))
+    store.mark(table, f"{VERSION}{before + 1}")
     return 1

@@ -1,47 +1,38 @@
-"""A versioned table store on any Hadoop-compatible file system.
+"""Stored tables: Parquet folders replaced by Spark's own partition overwrite.
 
-Each table is a folder of immutable data segments plus a commit log::
+    <root>/stored_table=<name>/part-*.parquet                       replaced as a whole
+    <root>/stored_table=<name>/stored_part=<value>/part-*.parquet   written part by part
 
-    <root>/<table>/_seg-<n>-<id>/part-*      data written by one Spark job
-    <root>/<table>/_log/<n>.json             commit n: its segments, schema, tag
-
-A write first stores a new segment with Spark, and only after that job has
-succeeded puts the next, complete log entry in place, which names the segments that make up
-the new version (the new one alone for a replace, the previous ones plus the
-new one for an append).  The number of rows written is observed by the write
-job itself and recorded in the entry, so a table's row count is known
-without reading it again.  Readers take the highest log entry, so they see the
-old table or the new one, never a mix, and a failed or interrupted write
-leaves the previous version in full.  One writer per table is assumed; a
-second writer racing for the same log number fails instead of overwriting.
-
-Superseded segments stay until :meth:`TableStore.remove_superseded`.  A store
-removes only what it has written itself; what earlier runs left is listed by
-:meth:`TableStore.superseded` for an operator to remove.
-
-CSV tables are for other readers: their part files lie in the table's folder
-itself.  A replace writes the new files, with their log entry, beside the old
-ones and then takes their place, so an interrupted one leaves a whole table or
-one that isn't committed.  Old files that this store didn't write are set
-aside as ``<root>/_old-<table>-<id>``.
+A write goes to a staging folder.  Only when all its tasks have succeeded does
+Spark drop the old content of the parts written and move the new one there, so
+a failed write leaves the old rows, nothing replaced stays behind, and a table
+can be computed from itself.  That holds for whichever process wrote the old
+content.  Each part changes at once; a table whose parts are being replaced may
+be seen with some of them new.  The file system must be able to rename folders.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
+
+from starmart.sources.folders import has_mark, names_in, put_mark
 
-LOG_DIR = "_log"
+TABLE, PART = "stored_table", "stored_part"
+
+
+def quoted(name: str) -> str:
+    """A column name for ``F.col`` that may hold dots, blanks or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _lossless(df: DataFrame, name: str, data_type: DataType) -> Column:
     """The column cast to ``data_type``; a value that the cast would change fails the job."""
-    own = df[name]
+    own = F.col(quoted(name))
     if df.schema[name].dataType == data_type:
         return own
     value = own.cast(data_type)
@@ -51,265 +42,103 @@ def _lossless(df: DataFrame, name: str, data_type: DataType) -> Column:
 
 
 class TableStore:
-    """Versioned tables under one root folder."""
+    """Tables under one root folder.  One writer per table is assumed."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fmt = fmt
-        self.options = dict(options or {})
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._IOUtils = jvm.org.apache.commons.io.IOUtils
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._made: dict[str, set[str]] = {}  # segments written by this store, by table
-
-    # -- paths and log -------------------------------------------------------
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _log_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/{LOG_DIR}"
+        self._counted: dict[str, int] = {}  # rows of tables replaced by this object
 
-    def _log_numbers(self, name: str) -> list[int]:
-        log = self._Path(self._log_path(name))
-        if not self._fs.exists(log):
-            return []
-        numbers = []
-        for status in self._fs.listStatus(log):
-            file_name = status.getPath().getName()
-            if file_name.endswith(".json") and file_name[:-5].isdigit():
-                numbers.append(int(file_name[:-5]))
-        return sorted(numbers)
+    def _escaped(self, value: str) -> str:
+        utils = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return utils.escapePathName(value)
 
-    def _read_entry(self, name: str, number: int) -> dict:
-        stream = self._fs.open(self._Path(f"{self._log_path(name)}/{number:012d}.json"))
-        try:
-            return json.loads(self._IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+    def path(self, name: str, part: str | None = None) -> str:
+        table = f"{self.root}/{TABLE}={self._escaped(name)}"
+        return table if part is None else f"{table}/{PART}={self._escaped(part)}"
 
-    def latest(self, name: str) -> dict | None:
-        """The newest commit entry of ``name``, or None if never written."""
-        numbers = self._log_numbers(name)
-        return self._read_entry(name, numbers[-1]) if numbers else None
+    def exists(self, name: str, part: str | None = None) -> bool:
+        return bool(names_in(self.spark, self.path(name, part)))
 
-    def history(self, name: str) -> list[dict]:
-        """All commit entries of ``name``, oldest first."""
-        return [self._read_entry(name, n) for n in self._log_numbers(name)]
-
-    def exists(self, name: str) -> bool:
-        return bool(self._log_numbers(name))
+    def _values(self, folder: str, column: str) -> list[str]:
+        utils = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        found = [n for n in names_in(self.spark, folder) if n.startswith(f"{column}=")]
+        return sorted(utils.unescapePathName(n[len(column) + 1:]) for n in found)
 
     def tables(self) -> list[str]:
-        """Names of the committed tables under the root."""
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
-        return sorted(n for n in names if not n.startswith("_") and self.exists(n))
-
-    # -- writing --------------------------------------------------------------
-    def _commit(self, name: str, segments: list[str], schema: StructType, tag: Mapping | None,
-                number: int, rows: int, roles: Mapping[str, str] | None = None,
-                segment_rows: Mapping[str, int] | None = None, folder: str | None = None) -> dict:
-        entry = {"version": number, "segments": segments, "format": self.fmt, "rows": rows,
-                 "options": self.options, "schema": schema.json(), "tag": dict(tag or {})}
-        if roles is not None:
-            entry["roles"] = dict(roles)
-            entry["segment_rows"] = dict(segment_rows or {})
-        log = f"{folder}/{LOG_DIR}" if folder else self._log_path(name)
-        final = self._Path(f"{log}/{number:012d}.json")
-        draft = self._Path(f"{log}/_draft-{uuid.uuid4().hex}")
-        out = self._fs.create(draft, False)
-        try:
-            out.write(bytearray(json.dumps(entry).encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"version {number} of {name} was committed by another writer")
-        return entry
-
-    def _new_segment(self, name: str, number: int) -> str:
-        segment = f"_seg-{number:012d}-{uuid.uuid4().hex[:8]}"
-        self._made.setdefault(name, set()).add(segment)
-        return segment
-
-    def _save(self, df: DataFrame, path: str) -> int:
-        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
-        return int(observed.get["rows"])
-
-    def _write_segment(self, name: str, df: DataFrame, number: int) -> tuple[str, int]:
-        segment = self._new_segment(name, number)
-        return segment, self._save(df, f"{self.table_path(name)}/{segment}")
-
-    def _move(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._Path(source), self._Path(target)):
-            raise OSError(f"can't move {source} to {target}")
+        return self._values(self.root, TABLE)
 
-    def _replace_copy(self, name: str, df: DataFrame, tag: Mapping | None, number: int) -> dict:
-        """Write the one copy of a CSV table beside the old one, then let it take its place."""
-        unique = uuid.uuid4().hex[:8]
-        new, old, path = f"{self.root}/_new-{name}-{unique}", f"{self.root}/_old-{name}-{unique}", self.table_path(name)
-        try:
-            entry = self._commit(name, ["."], df.schema, tag, number, self._save(df, new), folder=new)
-        except BaseException:
-            self._fs.delete(self._Path(new), True)
-            raise
-        if self._fs.exists(self._Path(path)):
-            self._move(path, old)
-        self._move(new, path)
-        if name in self._made:
-            self._fs.delete(self._Path(old), True)
-        self._made[name] = {"."}
-        return entry
+    def parts(self, name: str) -> list[str]:
+        return self._values(self.path(name), PART)
 
-    def replace(self, name: str, df: DataFrame, tag: Mapping | None = None) -> dict:
-        """Make ``df`` the new content of ``name`` (created if absent)."""
-        numbers = self._log_numbers(name)
-        number = numbers[-1] + 1 if numbers else 1
-        if self.fmt == "csv":
-            return self._replace_copy(name, df, tag, number)
-        segment, rows = self._write_segment(name, df, number)
-        return self._commit(name, [segment], df.schema, tag, number, rows)
-
-    def append(self, name: str, df: DataFrame, tag: Mapping | None = None) -> dict:
-        """Add the rows of ``df`` to ``name`` by column name; nothing is deduplicated.
-
-        The first append creates the table.  Columns are matched by name, so
-        an input with its columns in another order lands correctly.
-        """
-        prev = self.latest(name)
-        if prev is None:
-            return self.replace(name, df, tag)
-        if self.fmt == "csv":
-            raise ValueError("a CSV table is one copy of its rows; replace it instead")
-        schema = StructType.fromJson(json.loads(prev["schema"]))
-        missing = set(schema.fieldNames()) ^ set(df.columns)
-        if missing:
-            raise ValueError(f"append to {name}: columns differ from the table: {sorted(missing)}")
-        aligned = df.select(*[_lossless(df, f.name, f.dataType) for f in schema.fields])
-        number = prev["version"] + 1
-        segment, rows = self._write_segment(name, aligned, number)
-        return self._commit(name, prev["segments"] + [segment], schema, tag, number, prev["rows"] + rows)
-
-    def replace_parts(self, name: str, df: DataFrame, role_col: str, roles: Sequence[str],
-                      keep_roles: Sequence[str] = (), tag: Mapping | None = None) -> dict:
-        """Write ``df`` split by ``role_col`` and keep earlier parts of some roles.
-
-        The new rows go into one segment, one sub-folder per role (the value
-        of ``role_col``, which is not stored); the new version is those parts
-        plus the current version's segments whose role is in ``keep_roles``.
-        This lets a table grow by rewriting only part of it, e.g. a history
-        that appends closed versions and rewrites only its open ones.
-        """
-        prev = self.latest(name)
-        number = prev["version"] + 1 if prev else 1
-        segment = self._new_segment(name, number)
+    # -- writing --------------------------------------------------------------
+    def _overwrite(self, df: DataFrame, columns: dict[str, Column], folders: Sequence[str], *unstored: str) -> int:
+        """Write ``df`` under the root by the partition ``columns``; of ``folders``, those that got no rows are emptied."""
+        if clash := set(columns) & set(df.columns):
+            raise ValueError(f"a stored table can't have a column {clash.pop()}")
+        before = {f: names_in(self.spark, f) for f in folders}
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(observed, *[F.count_if(F.col(role_col) == F.lit(r)).alias(r) for r in roles])
-        (counted.write.mode("errorifexists").format(self.fmt).options(**self.options)
-         .partitionBy(role_col).save(f"{self.table_path(name)}/{segment}"))
-        counts = observed.get
-        kept, kept_roles, kept_rows = [], {}, {}
-        if prev is not None:
-            prev_roles = prev.get("roles", {})
-            prev_rows = prev.get("segment_rows", {})
-            for seg in prev["segments"]:
-                if prev_roles.get(seg) in keep_roles:
-                    kept.append(seg)
-                    kept_roles[seg] = prev_roles[seg]
-                    kept_rows[seg] = prev_rows.get(seg, 0)
-        new = {}
-        for r in roles:
-            part = f"{segment}/{role_col}={r}"
-            if counts[r] and self._fs.exists(self._Path(f"{self.table_path(name)}/{part}")):
-                new[part] = r
-                kept_rows[part] = int(counts[r])
-        schema = StructType([f for f in df.schema.fields if f.name != role_col])
-        if not new and not kept:
-            # Keep an empty part so the table exists with its schema.
-            empty = f"{segment}/empty"
-            df.drop(role_col).limit(0).write.format(self.fmt).options(**self.options).save(
-                f"{self.table_path(name)}/{empty}")
-            new[empty] = roles[0]
-            kept_rows[empty] = 0
-        segments = kept + list(new)
-        return self._commit(name, segments, schema, tag, number, sum(kept_rows.values()),
-                            {**kept_roles, **new}, kept_rows)
-
-    # -- old contents -----------------------------------------------------------
-    def _folders(self, path: str, prefix: str = "") -> list[str]:
-        where = self._Path(path)
-        if not self._fs.exists(where):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(where) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith(prefix))
-
-    def superseded(self, name: str, keep: int = 1) -> list[str]:
-        """Segments on storage that none of the ``keep`` newest versions of ``name`` uses, whoever wrote them.
-
-        They are replaced contents and what failed writes left behind.
+        (df.observe(observed, F.count(F.lit(1)).alias("rows")).withColumns(columns).drop(*unstored)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(self.root))
+        rows = int(observed.get["rows"])
+        for folder, names in before.items():
+            # Spark leaves partitions that no row belongs to as they were.
+            if names_in(self.spark, folder) == names:
+                self.spark.createDataFrame([], df.drop(*unstored).schema).write.mode("overwrite").parquet(folder)
+        return rows
+
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Make ``df`` the whole content of ``name`` (created if absent); returns its rows."""
+        self._counted[name] = self._overwrite(df, {TABLE: F.lit(name)}, [self.path(name)])
+        return self._counted[name]
+
+    def replace_parts(self, name: str, df: DataFrame, part: Column | str,
+                      parts: Sequence[str] | None = None) -> int:
+        """Make ``df`` the content of some ``parts`` of ``name``, by default of all; returns its rows.
+
+        ``part`` gives the part of each row; a column given by name isn't stored itself.  Parts without rows end up empty,
+        and parts not named stay as they are, files and all.
         """
-        used = {s for n in self._log_numbers(name)[-keep:] for s in self._read_entry(name, n)["segments"]}
-        found = []
-        for segment in self._folders(self.table_path(name), "_seg-"):
-            parts = [segment]
-            if any(u.startswith(f"{segment}/") for u in used):
-                parts = [f"{segment}/{part}" for part in self._folders(f"{self.table_path(name)}/{segment}")]
-            found += [p for p in parts if p not in used]
-        return found
-
-    def remove_superseded(self, name: str, keep: int = 1) -> int:
-        """Delete the :meth:`superseded` segments that this store has written; returns how many.
-
-        Versions older than the ``keep`` newest can't be read afterwards.
+        self._counted.pop(name, None)
+        replaced = [self.path(name, p) for p in (self.parts(name) if parts is None else parts)]
+        named = isinstance(part, str)
+        columns = {TABLE: F.lit(name), PART: (F.col(part) if named else part).cast("string")}
+        return self._overwrite(df, columns, replaced, *([part] if named else []))
+
+    def append(self, name: str, df: DataFrame, load: str | None = None) -> int:
+        """Add the rows of ``df`` to ``name`` by column name; returns how many.
+
+        The first append creates the table, and nothing is deduplicated.  A
+        ``load`` that has a name is stored once: appending it again replaces the
+        rows it brought before.
         """
-        own = self._made.get(name, set())
-        gone = [s for s in self.superseded(name, keep) if s.split("/")[0] in own]
-        for segment in gone:
-            self._fs.delete(self._Path(f"{self.table_path(name)}/{segment}"), True)
-        return len(gone)
+        if self.exists(name):
+            schema = self.read(name).schema
+            if differing := set(schema.fieldNames()) ^ set(df.columns):
+                raise ValueError(f"append to {name}: columns differ from the table: {sorted(differing)}")
+            df = df.select(*[_lossless(df, f.name, f.dataType) for f in schema.fields])
+        load = load or f"load-{uuid.uuid4().hex}"
+        return self.replace_parts(name, df, F.lit(load), [load])
 
-    def role_rows(self, name: str, role: str) -> int:
-        """Rows of the current version's parts with ``role``."""
-        entry = self.latest(name)
-        roles, rows = entry.get("roles", {}), entry.get("segment_rows", {})
-        return sum(int(rows.get(s, 0)) for s in entry["segments"] if roles.get(s) == role)
-
-    def has_roles(self, name: str) -> bool:
-        entry = self.latest(name)
-        return entry is not None and "roles" in entry
+    # -- reading --------------------------------------------------------------
+    def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``name``, or of some of its parts; a column that came later is NULL in older parts."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"no table {name} under {self.root}")
+        stored = self.parts(name)
+        paths = [self.path(name)] if parts is None else [self.path(name, p) for p in parts if p in stored]
+        reader = self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", str(bool(stored)).lower())
+        return reader.parquet(*paths) if paths else self.read(name).limit(0)
 
     def rows(self, name: str) -> int:
-        """Rows of the current version of ``name``, as counted when written."""
-        entry = self.latest(name)
-        if entry is None:
-            raise FileNotFoundError(f"no committed table {name} under {self.root}")
-        return int(entry["rows"])
-
-    # -- reading --------------------------------------------------------------
-    def read_entry(self, name: str, entry: dict, roles: Sequence[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(json.loads(entry["schema"]))
-        segments = entry["segments"]
-        if roles is not None:
-            segments = [s for s in segments if entry.get("roles", {}).get(s) in roles]
-        if not segments:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.table_path(name)}/{s}" for s in segments]
-        reader = self.spark.read.format(entry["format"]).options(**entry["options"]).schema(schema)
-        return reader.load(paths)
+        """Rows of ``name``: as counted when this object wrote it, else from the files' footers."""
+        if name not in self._counted:
+            self._counted[name] = self.read(name).count()
+        return self._counted[name]
 
-    def read(self, name: str, roles: Sequence[str] | None = None) -> DataFrame:
-        """The current version of ``name`` (only its parts with ``roles``, if given)."""
-        entry = self.latest(name)
-        if entry is None:
-            raise FileNotFoundError(f"no committed table {name} under {self.root}")
-        return self.read_entry(name, entry, roles)
+    def mark(self, name: str, label: str) -> None:
+        """Label the present content of ``name``; the label goes when the table is replaced."""
+        put_mark(self.spark, self.path(name), label)
 
-    def read_version(self, name: str, version: int) -> DataFrame:
-        """An earlier (or the current) version of ``name``."""
-        return self.read_entry(name, self._read_entry(name, version))
+    def marked(self, name: str, label: str) -> bool:
+        return has_mark(self.spark, self.path(name), label)

@@ -29,7 +29,6 @@ from starmart.plans.mart import fill_daily
 from starmart.sources.tables import TableStore
 
 TOTALS_TABLE = "daily_totals"
-KEPT_VERSIONS = 10  # of the totals table, for readers that have begun before a micro-batch ends
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
@@ -94,8 +93,7 @@ def start_daily_fact(spark: SparkSession, flights_folder: str, hotels_folder: st
     totals = daily_totals(flights, hotels)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        store.replace(TOTALS_TABLE, batch, tag={"epoch": str(epoch)})
-        store.remove_superseded(TOTALS_TABLE, keep=KEPT_VERSIONS)
+        store.replace(TOTALS_TABLE, batch)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -8,6 +8,8 @@ from starmart.jobs.elt import QualityCheckFailed, elt_job
 from starmart.jobs.snapshot import snapshot_job
 from starmart.plans.schemas import SOURCE_SCHEMAS
 from starmart.session import fresh_dir
+from starmart.sources.csv import NULL_TOKENS
+from starmart.sources.folders import names_in
 from starmart.sources.tables import TableStore
 
 RUN_DATE = dt.date(2025, 1, 11)
@@ -50,11 +52,12 @@ def test_clean_run_stores_everything_and_reruns_identically(spark):
     report = TableStore(spark, f"{root}/mart").read("quality_report")
     assert report.count() == 47 and report.filter("NOT passed").count() == 0
     mart = TableStore(spark, f"{root}/mart")
-    before = mart.latest("fact_flight_bookings")["version"]
+    before = names_in(spark, mart.path("fact_flight_bookings"))
     elt_job(spark, _source(spark, True), RUN_DATE, RUN_TS, root)
-    assert mart.latest("fact_flight_bookings")["version"] == before  # completed steps are skipped
+    assert names_in(spark, mart.path("fact_flight_bookings")) == before  # completed steps are skipped
     elt_job(spark, _source(spark, True), RUN_DATE, RUN_TS + dt.timedelta(days=1), root)
-    assert mart.latest("fact_flight_bookings")["version"] == before + 1  # a new instant rebuilds
+    after = names_in(spark, mart.path("fact_flight_bookings"))
+    assert len(after) == len(before) and not set(after) & set(before)  # a new instant rebuilds, in place of the old
     assert mart.read("fact_flight_bookings").count() == 1
 
 
@@ -98,7 +101,7 @@ def test_staging_accepts_a_csv_file_and_a_folder_per_table(spark):
     spark.createDataFrame([(1, "Hub", "City, Old", 1.0, 1.0)], SOURCE_SCHEMAS["airports"]).write \
         .option("header", "true").option("escape", '"').csv(f"{folder}/airports")
     staging = TableStore(spark, fresh_dir(spark, "staging-test"))
-    names = stage_landed(spark, folder, staging)
+    names = stage_landed(spark, folder, staging, NULL_TOKENS)
     assert sorted(names) == ["airports", "hotel_bookings"]
     rows = sorted(map(tuple, staging.read("hotel_bookings").collect()), key=repr)
     assert rows == sorted([(1, 7, 10, dt.date(2024, 5, 1), dt.date(2024, 5, 3), 900, True),

@@ -5,13 +5,21 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs.elt import stage_landed
+from starmart.jobs.elt import stage_landed, staged_columns, staged_counts
 from starmart.operators.history import HistoryInputError
 from starmart.operators.topk import top_k
 from starmart.plans.history import backfill_history, replay_history
 from starmart.plans.landing import inferred_column_types, null_token_counts
 from starmart.session import fresh_dir
-from starmart.sources.csv import csv_options, strict_cast
+from starmart.sources.csv import (
+    NULL_TOKENS,
+    ONE_LINE_A_ROW,
+    csv_options,
+    read_csv,
+    strict_cast,
+    write_csv,
+)
+from starmart.sources.folders import has_mark
 from starmart.sources.tables import TableStore
 
 
@@ -24,45 +32,30 @@ def test_landed_file_without_declared_schema_becomes_a_table(spark):
 
 
 def test_landed_csv_is_one_copy_for_any_reader(spark):
-    store = TableStore(spark, fresh_dir(spark, "landing"), fmt="csv", options=csv_options())
-    store.replace("t", spark.range(5).withColumn("x", F.lit("a,b")))
-    store.replace("t", spark.range(3).withColumn("x", F.lit("c")))
-    plain = spark.read.csv(f"{store.root}/t", header=True)
+    path = f"{fresh_dir(spark, 'landing')}/t"
+    for rows, text in ((5, "a,b"), (3, "c")):
+        assert write_csv(spark.range(rows).withColumn("x", F.lit(text)), path) == rows
+    plain = spark.read.csv(path, header=True)
     assert sorted(r.id for r in plain.collect()) == ["0", "1", "2"]
-    assert store.read("t").count() == store.rows("t") == 3
-
-
-def test_csv_of_another_run_is_set_aside_not_removed(spark):
-    root = fresh_dir(spark, "landing")
-    earlier, later = (TableStore(spark, root, fmt="csv", options=csv_options()) for _ in range(2))
-    earlier.replace("t", spark.range(5))
-    later.replace("t", spark.range(3))
-    later.replace("t", spark.range(2))
-    assert later.tables() == ["t"] and later.read("t").count() == 2
-    aside = later._folders(root, "_old-t-")
-    assert len(aside) == 1 and spark.read.csv(f"{root}/{aside[0]}", header=True).count() == 5
-
-
-def test_only_own_superseded_segments_are_removed(spark):
-    root = fresh_dir(spark, "tables")
-    earlier, later = TableStore(spark, root), TableStore(spark, root)
-    earlier.replace("t", spark.range(1))
-    later.replace("t", spark.range(2))
-    later.append("t", spark.range(3))
-    later.replace("t", spark.range(4))
-    assert len(later.superseded("t")) == 3
-    assert later.remove_superseded("t") == 2 and later.remove_superseded("t") == 0
-    assert later.superseded("t") == [earlier.history("t")[0]["segments"][0]]
-    assert later.read("t").count() == 4
-
-
-def test_unfinished_commit_is_ignored_and_does_not_block_the_next(spark):
-    store = TableStore(spark, fresh_dir(spark, "tables"))
-    store.replace("t", spark.range(4))
-    store._fs.create(store._Path(f"{store.root}/t/_log/_draft-left-behind"), False).close()
-    assert store.read("t").count() == 4
-    store.replace("t", spark.range(6))
-    assert store.read("t").count() == 6
+
+
+@pytest.mark.parametrize(("text", "one_file_a_task"), [("plain, \"quoted\"", "false"), ("two\nlines", "true")])
+def test_only_files_with_line_breaks_are_read_whole(spark, text, one_file_a_task):
+    path = f"{fresh_dir(spark, 'landing')}/t"
+    write_csv(spark.createDataFrame([(1, text), (2, None)], "id long, note string"), path)
+    landed = read_csv(spark, path)
+    assert sorted(map(tuple, landed.collect())) == [("1", text), ("2", None)]
+    assert has_mark(spark, path, ONE_LINE_A_ROW) == (one_file_a_task == "false")
+
+
+def test_any_header_can_be_loaded(spark):
+    folder = fresh_dir(spark, "landing")
+    write_csv(spark.createDataFrame([(1.5, "a")], ["hotel.score", "the `name`"]), f"{folder}/odd")
+    staging = TableStore(spark, fresh_dir(spark, "staging"))
+    names = stage_landed(spark, folder, staging, NULL_TOKENS)
+    assert [(r.column_name, r.column_type) for r in staged_columns(staging, names).orderBy("position").collect()] == [
+        ("hotel.score", "double"), ("the `name`", "string")]
+    assert staged_counts(staging, names).first()["null_cells"] == 0
 
 
 def test_append_that_would_change_a_value_fails(spark):

@@ -1,4 +1,4 @@
-"""The versioned table store and parameterized statements."""
+"""The table store and parameterized statements."""
 
 import datetime as dt
 
@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.session import fresh_dir
-from starmart.sources.statements import delete_where, insert_values, parameterized_query, update_where
+from starmart.sources.folders import names_in
+from starmart.sources.statements import delete_where, insert_values, parameterized_query, update_where, version
 from starmart.sources.tables import TableStore
 
 
@@ -14,16 +15,44 @@ def _store(spark):
     return TableStore(spark, fresh_dir(spark, "store-test"))
 
 
-def test_replace_append_and_versions(spark):
+def test_replace_then_append(spark):
     store = _store(spark)
     store.replace("t", spark.createDataFrame([(1, "a")], "id bigint, v string"))
     store.replace("t", spark.createDataFrame([(2, "b"), (2, "b")], "id bigint, v string"))
     assert sorted(map(tuple, store.read("t").collect())) == [(2, "b"), (2, "b")]
     store.append("t", spark.createDataFrame([("c", 3)], "v string, id bigint"))
     assert sorted(map(tuple, store.read("t").collect())) == [(2, "b"), (2, "b"), (3, "c")]
-    assert [tuple(r) for r in store.read_version("t", 1).collect()] == [(1, "a")]
-    assert store.tables() == ["t"]
-    assert store.latest("t")["version"] == 3
+    assert store.tables() == ["t"] and store.rows("t") == 3
+
+
+def test_a_named_load_is_stored_once(spark):
+    store = _store(spark)
+    for load, values in (("monday", [1, 2]), ("tuesday", [3]), ("monday", [1, 2]), (None, [4]), (None, [4])):
+        store.append("t", spark.createDataFrame([(v,) for v in values], "id bigint"), load=load)
+    assert sorted(r[0] for r in store.read("t").collect()) == [1, 2, 3, 4, 4]
+    store.append("t", spark.createDataFrame([], "id bigint"), load="monday")
+    assert sorted(r[0] for r in store.read("t").collect()) == [3, 4, 4]
+
+
+def test_replacing_with_no_rows_and_other_columns(spark):
+    store = _store(spark)
+    odd = spark.createDataFrame([(1, "a")], ["hotel.score (new)", "table name"])
+    store.replace("odd: name", odd)
+    assert store.tables() == ["odd: name"] and store.read("odd: name").columns == odd.columns
+    store.replace("odd: name", odd.limit(0))
+    assert store.read("odd: name").columns == odd.columns and store.rows("odd: name") == 0
+    store.replace_parts("p", spark.range(4), F.col("id") % 2)
+    store.replace_parts("p", spark.range(4).where("id = 1"), F.col("id") % 2)
+    assert [r[0] for r in store.read("p").collect()] == [1]
+
+
+def test_a_later_store_frees_what_an_earlier_one_wrote(spark):
+    root = fresh_dir(spark, "tables")
+    for n in (1, 2, 3):
+        TableStore(spark, root).replace("t", spark.range(n, numPartitions=1))
+    files = [n for n in names_in(spark, TableStore(spark, root).path("t")) if n.endswith(".parquet")]
+    assert len(files) == 1 and names_in(spark, root) == ["stored_table=t"]
+    assert TableStore(spark, root).rows("t") == 3
 
 
 def test_append_creates_and_rejects_other_columns(spark):
@@ -55,11 +84,27 @@ def test_statements_report_affected_rows_and_bind_values(spark):
     assert update_where(store, "b", {"bf": ":v"}, "bf IS NULL", {"v": False}) == 2
     assert insert_values(store, "b", {"id": ":id", "ci": ":d", "co": ":d", "bf": "true"},
                          {"id": 9000000000000000001, "d": dt.date(2025, 1, 11)}) == 1
+    assert delete_where(store, "b", "id = -1") == 0 and version(store, "b") == 4
     got = sorted(map(tuple, store.read("b").collect()), key=repr)
     assert len(got) == 4 and (9000000000000000001, dt.date(2025, 1, 11), dt.date(2025, 1, 11), True) in got
     assert sum(1 for r in got if r[3] is False) == 2
 
 
+def test_statements_rewrite_only_parts_with_a_match(spark):
+    store = _store(spark)
+    store.replace_parts("t", spark.range(100).withColumn("v", F.lit("x")), (F.col("id") / 10).cast("int"))
+
+    def files():
+        return {p: names_in(spark, store.path("t", p)) for p in store.parts("t")}
+    before = files()
+    assert update_where(store, "t", {"v": "'y'"}, "id = 42") == 1
+    assert delete_where(store, "t", "id >= 90") == 10  # nothing is left of that part
+    assert {p for p, names in files().items() if names != before[p]} == {"4", "9"}
+    assert store.read("t").columns == ["id", "v"] and store.read("t").count() == 90
+    assert [r[0] for r in store.read("t").where("v = 'y'").collect()] == [42]
+    assert version(store, "t") == 2
+
+
 def test_failed_statement_leaves_table_unchanged(spark):
     store = _store(spark)
     store.replace("b", spark.createDataFrame([(1, "x")], "id bigint, v string"))
