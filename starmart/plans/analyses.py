@@ -89,6 +89,53 @@ def daily_totals(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     return side("flight", flights, "departure_date").unionByName(side("hotel", hotels, "check_in_date"))
 
 
+def hotel_occupancy(bookings: DataFrame, hotels: DataFrame, run_date: dt.date) -> DataFrame:
+    """Booked stays of each hotel on every night of the calendar that has any.
+
+    A stay occupies the nights from check-in up to the day before check-out.
+    Rows of one trip are copies of one booking.  Unknown and missing hotels form
+    one group.  Arrivals and departures are summed per hotel and day first, so
+    the running total meets at most one row a day, however busy the hotel.
+    """
+    stays = bookings.where("check_out_date > check_in_date").groupBy("trip_id").agg(
+        F.min(F.struct("hotel_id", "check_in_date", "check_out_date")).alias("b")).select(
+        "b.hotel_id", F.greatest("b.check_in_date", F.lit(CALENDAR_START)).alias("arrival"),
+        F.least("b.check_out_date", F.lit(run_date + dt.timedelta(days=1))).alias("departure")).where("departure > arrival")
+    moves = stays.select("hotel_id", F.explode(F.array(
+        F.struct(F.col("arrival").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("departure").alias("day"), F.lit(-1).alias("change")))).alias("m"))
+    moves = moves.groupBy("hotel_id", "m.day").agg(F.sum("m.change").alias("change"))
+    known = hotels.select(F.col("hotel_id").alias("known_id")).distinct()
+    moves = moves.join(known, F.col("hotel_id") == F.col("known_id"), "left").groupBy(
+        F.col("known_id").alias("hotel_id"), "day").agg(F.sum("change").alias("change"))
+    days = Window.partitionBy("hotel_id").orderBy("day")
+    spans = moves.select("hotel_id", "day", F.sum("change").over(days).alias("stays"), F.lead("day").over(days).alias("until"))
+    return spans.where("stays > 0").select(
+        "hotel_id", F.explode(F.sequence("day", F.date_sub("until", 1))).alias("night"), "stays")
+
+
+def trip_overview(flights: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Each trip's flights and hotel stay side by side, with the price of the whole.
+
+    Exact repeats count once.  Each table is shuffled once, by trip, which serves
+    the removal of repeats, the grouping and the join.
+    """
+    flown = flights.repartition("trip_id").distinct().groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("flight_seats"), F.min("departure_date").alias("first_departure"),
+        F.max("departure_date").alias("last_departure"), F.sum("price").alias("fares"),
+        F.collect_set("customer_id").alias("flyers"))
+    stayed = hotels.groupBy(F.col("trip_id").alias("stay_id")).agg(
+        F.min(F.struct("hotel_id", "check_in_date", "check_out_date", "price", "customer_id")).alias("stay"))
+    nobody = F.array().cast("array<long>")
+    guest = F.when(F.col("stay.customer_id").isNotNull(), F.array("stay.customer_id")).otherwise(nobody)
+    total = F.coalesce("fares", F.lit(0)) + F.coalesce("stay.price", F.lit(0))
+    return flown.join(stayed, F.col("trip_id") == F.col("stay_id"), "full").select(
+        F.coalesce("trip_id", "stay_id").alias("trip_id"), F.coalesce("flight_seats", F.lit(0)).alias("flight_seats"),
+        "first_departure", "last_departure", "stay.hotel_id", "stay.check_in_date", "stay.check_out_date",
+        F.when(F.coalesce("fares", "stay.price").isNotNull(), total).alias("total_price"),
+        F.size(F.array_union(F.coalesce("flyers", nobody), guest)).cast("long").alias("customers"))
+
+
 def broken_rules(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """All ``rows`` of a source table with ``reasons``, the declared rules that each one breaks.
 

@@ -417,6 +417,16 @@ def customer_behavior(spark: SparkSession, root: str) -> DataFrame:
                                         for t in ("customers", "flight_bookings", "hotel_bookings")))
 
 
+def hotel_occupancy(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Booked stays per hotel and night of the calendar."""
+    return analyses.hotel_occupancy(read_source(spark, root, "hotel_bookings"), read_source(spark, root, "hotel"), run_date)
+
+
+def trip_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Each trip's flights, hotel stay and total price in one row."""
+    return analyses.trip_overview(read_source(spark, root, "flight_bookings"), read_source(spark, root, "hotel_bookings"))
+
+
 def airline_price_trend(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Monthly mean ticket price of each airline and its change."""
     return analyses.airline_price_trend(read_source(spark, root, "flight_bookings"), read_source(spark, root, "airlines"),
@@ -489,16 +499,18 @@ def hotel_history(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_country_as_of(spark: SparkSession, root: str,
                            t: dt.datetime = dt.datetime(2025, 1, 9, 12, 0)) -> DataFrame:
-    """Each customer's country as of instant ``t``, from the replayed history."""
-    return hist_ops.as_of(customer_history(spark, root), t).select("nk_customer_id", "customer_country",
+    """Each customer's country as of instant ``t``, from the history of its extracts."""
+    store = TableStore(spark, fresh_dir(spark, "history"))
+    versions = history.backfill_history(store, "customer", read_source(spark, root, "customer_extracts"))
+    return hist_ops.as_of(versions, t).select("nk_customer_id", "customer_country",
                                                                    "valid_from")
 
 
 def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    """Soundness checks of both replayed histories, one row per check."""
-    parts = []
+    """Soundness checks of both histories, one row per check."""
+    store, parts = TableStore(spark, fresh_dir(spark, "history")), []
     for name, key in (("customer", "sk_customer_id"), ("hotel", "sk_hotel_id")):
-        h = customer_history(spark, root) if name == "customer" else hotel_history(spark, root)
+        h = history.backfill_history(store, name, read_source(spark, root, f"{name}_extracts"))
         checked = hist_ops.integrity_checks(h, key)
         parts.append(checked.select(F.lit(name).alias("history"), "check_name", "failures",
                                     (F.col("failures") == 0).alias("passed")))

@@ -23,6 +23,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
 
 
+def files_in_subfolders(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Names of the files in each folder directly under ``folder``."""
+    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
+    fs, where = _at(spark, f"{literal}/*/*")
+    found: dict[str, list[str]] = {}
+    for status in fs.globStatus(where):
+        _, sub, name = status.getPath().toString().rsplit("/", 2)
+        found.setdefault(sub, []).append(name)
+    return found
+
+
 def _mark(label: str) -> str:
     return "_" + re.sub(r"[^\w.-]", "-", label)
 

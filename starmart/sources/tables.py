@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starmart.sources.folders import has_mark, names_in, put_mark
+from starmart.sources.folders import files_in_subfolders, has_mark, names_in, put_mark
 
 TABLE, PART = "stored_table", "stored_part"
 
@@ -72,38 +72,46 @@ class TableStore:
         return self._values(self.path(name), PART)
 
     # -- writing --------------------------------------------------------------
-    def _overwrite(self, df: DataFrame, columns: dict[str, Column], folders: Sequence[str], *unstored: str) -> int:
-        """Write ``df`` under the root by the partition ``columns``; of ``folders``, those that got no rows are emptied."""
+    def _write(self, df: DataFrame, columns: dict[str, Column], *unstored: str) -> int:
+        """Write ``df`` under the root, replacing the partitions that the ``columns`` name for its rows."""
         if clash := set(columns) & set(df.columns):
             raise ValueError(f"a stored table can't have a column {clash.pop()}")
-        before = {f: names_in(self.spark, f) for f in folders}
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         (df.observe(observed, F.count(F.lit(1)).alias("rows")).withColumns(columns).drop(*unstored)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(self.root))
-        rows = int(observed.get["rows"])
-        for folder, names in before.items():
-            # Spark leaves partitions that no row belongs to as they were.
-            if names_in(self.spark, folder) == names:
-                self.spark.createDataFrame([], df.drop(*unstored).schema).write.mode("overwrite").parquet(folder)
-        return rows
+        return int(observed.get["rows"])
+
+    def _empty(self, folder: str, df: DataFrame) -> None:
+        """Leave no rows in ``folder``: a write of no rows doesn't reach the partition it was meant for."""
+        self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(folder)
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Make ``df`` the whole content of ``name`` (created if absent); returns its rows."""
-        self._counted[name] = self._overwrite(df, {TABLE: F.lit(name)}, [self.path(name)])
-        return self._counted[name]
+        rows = self._write(df, {TABLE: F.lit(name)})
+        if not rows:
+            self._empty(self.path(name), df)
+        self._counted[name] = rows
+        return rows
 
-    def replace_parts(self, name: str, df: DataFrame, part: Column | str,
-                      parts: Sequence[str] | None = None) -> int:
+    def replace_parts(self, name: str, df: DataFrame, part: Column | str, parts: Sequence[str] | None = None) -> int:
         """Make ``df`` the content of some ``parts`` of ``name``, by default of all; returns its rows.
 
-        ``part`` gives the part of each row; a column given by name isn't stored itself.  Parts without rows end up empty,
-        and parts not named stay as they are, files and all.
+        ``part`` gives the part of each row; a column given by name isn't stored
+        itself.  Parts without rows end up empty, and parts not named stay as they
+        are, files and all.
         """
         self._counted.pop(name, None)
-        replaced = [self.path(name, p) for p in (self.parts(name) if parts is None else parts)]
-        named = isinstance(part, str)
-        columns = {TABLE: F.lit(name), PART: (F.col(part) if named else part).cast("string")}
-        return self._overwrite(df, columns, replaced, *([part] if named else []))
+        unstored = [part] if isinstance(part, str) else []
+        column = F.col(part) if unstored else part
+        before = files_in_subfolders(self.spark, self.path(name))
+        rows = self._write(df, {TABLE: F.lit(name), PART: column.cast("string")}, *unstored)
+        after = files_in_subfolders(self.spark, self.path(name))
+        for p in self.parts(name) if parts is None else parts:
+            folder = self.path(name, p)
+            own = folder.rsplit("/", 1)[1]
+            if before.get(own) == after.get(own):
+                self._empty(folder, df.drop(*unstored))
+        return rows
 
     def append(self, name: str, df: DataFrame, load: str | None = None) -> int:
         """Add the rows of ``df`` to ``name`` by column name; returns how many.
