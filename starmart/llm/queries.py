@@ -56,7 +56,8 @@ def repeated_spans_removed(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur elsewhere too, and what is left of it."""
     found = substrings.drop_repeated_spans(read_source(spark, root, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+                        F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from .storage import stored
 GRAM = 8                  # bytes that decide where anchors lie
 AT_ONCE = 1 << 19         # starts handled together
 CONTEXTS_A_TASK = 2000    # contexts whose suffixes are sorted together, on average
-CONTEXTS_AN_ANCHOR = 500  # contexts with the same bytes after the anchor that are sorted together, at most
+WIDTHS = 16, 4            # starts that are compared as one by hashes, before what is left is sorted
 MIX, LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64((1 << 20) - 1)
 
 
@@ -27,13 +27,14 @@ def window_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(onward[:n], upto[width - 1 :][:n])
 
 
-def anchored_runs(text: bytes, length: int) -> list[tuple[int, int, int, int]]:
+def anchored_runs(text: bytes, length: int) -> list[tuple[int, int, int, int, int]]:
     """Cut the starts of all ``length``-byte strings of a text into runs that share an anchor.
 
     A string's anchor is the place, in its first part, where a hash of the next
     bytes is least; equal strings have it at the same place.  Gives each run's
-    first start, its number of starts, a hash of the bytes that every string of
-    the run has after the anchor, and a hash of the run's whole bytes.
+    first start, its number of starts, the anchor's distance from the first
+    start, a hash of the bytes that every string of the run has after the anchor,
+    and a hash of the run's whole bytes.
     """
     width, runs = length * 5 // 8, []
     for first in range(0, len(text) - length + 1, AT_ONCE):
@@ -47,7 +48,7 @@ def anchored_runs(text: bytes, length: int) -> list[tuple[int, int, int, int]]:
             at = int(anchor[a])
             kept = xxhash.xxh64_intdigest(part[at : at + length - width + 1])
             whole = xxhash.xxh64_intdigest(part[a : b - 1 + length], seed=at - a + 1)
-            runs.append((first + a, b - a, kept - (1 << 63), whole - (1 << 63)))
+            runs.append((first + a, b - a, at - a, kept - (1 << 63), whole - (1 << 63)))
     return runs
 
 
@@ -130,10 +131,11 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     Texts are judged as UTF-8 bytes as given, each string within one document.
     Runs of starts around an anchor are compared by hashes first: most are
     unique, or repeated as a whole.  What is left, mostly the edges of shared
-    passages, is grouped by the bytes after the anchor, which equal strings have
-    in common, and its suffixes are sorted group by group.  A group too large to
-    be sorted in one place, as of a passage that very many texts quote, is dealt
-    out string by string instead, by a hash of each string.
+    passages, is compared in the same way by ever shorter runs, and at last sorted
+    suffix by suffix in groups that have nearly all bytes in common.  Contexts of
+    one group differ in a few bytes at their ends only, so a group stays small
+    however many texts quote a passage.  Where hashes decide, two of 64 bits must
+    agree, one of the bytes that all strings of a run share and one of the run.
 
     Returns per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans``
     (removed ranges as ``(start, end)`` in bytes) and ``kept`` (the other bytes).
@@ -152,39 +154,68 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             found = [anchored_runs(t, length) for t in batch["text"].to_pylist()]
             owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            columns = np.array([r for f in found for r in f], np.int64).reshape(-1, 4).T
+            columns = np.array([r for f in found for r in f], np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(owner), batch["version"].take(owner),
-                                              *map(pa.array, columns)], [*key, "start", "n", "kept", "whole"])
+                                              *map(pa.array, columns)], [*key, "start", "n", "back", "kept", "whole"])
     runs = stored(texts.select("doc_id", "version", "text").mapInArrow(
-        anchors, T.StructType([id_field, *long("version", "start", "n", "kept", "whole")])), "runs")
+        anchors, T.StructType([id_field, *long("version", "start", "n", "back", "kept", "whole")])), "runs")
     contexts = stored(runs.groupBy("kept", "whole").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct(*key, "start", "n")).alias("one")), "contexts")
+        F.count(F.lit(1)).alias("times"), F.min(F.struct(*key, "start", "n", "back")).alias("one")), "contexts")
     # Contexts that occur once may still share some of their strings with others of their group.
     open_groups = (contexts.groupBy("kept").agg(F.count(F.lit(1)).alias("contexts"), F.min("times").alias("fewest"))
-                   .where("contexts > 1 and fewest = 1").select("kept", "contexts"))
-    compared = stored(contexts.join(open_groups, "kept").select(
-        "one.*", "kept", "times", (F.col("contexts") > CONTEXTS_AN_ANCHOR).alias("crowded")), "compared")
-    crowded, others = compared.agg(F.count_if("crowded"), F.count_if(~F.col("crowded"))).first()
-    groups = max(1, others // CONTEXTS_A_TASK)
+                   .where("contexts > 1 and fewest = 1").select("kept"))
+    compared = contexts.join(open_groups, "kept").select("one.*", "times")
     same_text = lambda other: texts["doc_id"].eqNullSafe(other["doc_id"]) & (texts["version"] == other["version"])
-
-    def with_wanted(chosen: DataFrame, *columns: str | Column) -> DataFrame:
-        """The texts that ``chosen`` contexts lie in, each with a list of these."""
-        wanted = chosen.groupBy(*key).agg(F.collect_list(F.struct("start", "n", "times", *columns)).alias("wanted"))
-        return texts.join(wanted, same_text(wanted)).select(texts["doc_id"], texts["version"], "text", "wanted")
+    wanted = compared.groupBy(*key).agg(F.collect_list(F.struct("start", "n", "back", "times")).alias("wanted"))
 
     def cut_out(batches):
         for batch in batches:
             out = [[t[w["start"] : w["start"] + w["n"] - 1 + length] for w in wanted]
                    for t, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist())]
             owner = pa.array(np.repeat(np.arange(len(out)), [len(o) for o in out]))
-            wanted = batch["wanted"].flatten()
+            places = batch["wanted"].flatten()
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(owner), batch["version"].take(owner), wanted.field("start"), wanted.field("times"),
-                 wanted.field("task"), pa.array([c for o in out for c in o], pa.binary())],
-                [*key, "start", "times", "task", "context"])
-    pieces = with_wanted(compared.where("not crowded"), F.pmod("kept", F.lit(groups)).alias("task")).mapInArrow(
-        cut_out, T.StructType([id_field, *long("version", "start", "times", "task"), T.StructField("context", T.BinaryType())]))
+                [batch["doc_id"].take(owner), batch["version"].take(owner), *map(places.field, range(4)),
+                 pa.array([c for o in out for c in o], pa.binary())], [*key, "start", "n", "back", "times", "context"])
+    pieces = stored(texts.join(wanted, same_text(wanted)).select(texts["doc_id"], texts["version"], "text", "wanted").mapInArrow(
+        cut_out, T.StructType([id_field, *long("version", "start", "n", "back", "times"), T.StructField("context", T.BinaryType())]))
+        .withColumn("piece", F.monotonically_increasing_id()), "pieces")
+
+    def shorter_runs(batches, width: int):
+        """Cut runs where the distance from the anchor passes a multiple of ``width``, the same for equal strings."""
+        for batch in batches:
+            rows = []
+            for piece, back, text, runs in zip(*(batch[c].to_pylist() for c in ("piece", "back", "context", "runs"))):
+                for run in runs:
+                    a, end = run["first"], run["first"] + run["n"]
+                    while a < end:
+                        latest = back - (back - a) // width * width
+                        b = min(end, latest + 1)
+                        core = xxhash.xxh64_intdigest(text[latest : latest - width + 1 + length], seed=back - latest)
+                        whole = xxhash.xxh64_intdigest(text[a : b - 1 + length], seed=back - a)
+                        rows.append((piece, a, b - a, run["times"], core - (1 << 63), whole - (1 << 63)))
+                        a = b
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 6).T],
+                                             ["piece", "first", "n", "times", "core", "whole"])
+    place = ["piece", "first", "n"]
+    asked = pieces.withColumn("runs", F.array(F.struct(F.lit(0).cast("long").alias("first"), "n", "times")))
+    found = None
+    for width in WIDTHS:
+        parts = stored(asked.select("piece", "back", "context", "runs").mapInArrow(
+            lambda batches, width=width: shorter_runs(batches, width), T.StructType(long(*place, "times", "core", "whole"))), "parts")
+        distinct = stored(parts.groupBy("core", "whole").agg(F.sum("times").alias("times"), F.min(F.struct(*place)).alias("one")),
+                          "parts")
+        twice = parts.where("times = 1").join(distinct.where("times > 1").select("core", "whole"), ["core", "whole"]).select(*place)
+        found = twice if found is None else found.union(twice)
+        undecided = (distinct.groupBy("core").agg(F.count(F.lit(1)).alias("runs"), F.min("times").alias("fewest"))
+                     .where("runs > 1 and fewest = 1").select("core"))
+        left = stored(distinct.join(undecided, "core").select("one.*", "times", "core"), "parts")
+        asked = pieces.join(left.groupBy("piece").agg(F.collect_list(F.struct("first", "n", "times", "core")).alias("runs")), "piece")
+    groups = max(1, left.count() // CONTEXTS_A_TASK)
+    run = F.col("run")
+    suffixes = asked.select("piece", "context", F.explode("runs").alias("run")).select(
+        "piece", run["first"].alias("first"), F.pmod(run["core"], F.lit(groups)).alias("task"),
+        F.substring("context", (run["first"] + 1).cast("int"), (run["n"] - 1 + length).cast("int")).alias("context"))
 
     def sort_group(table: pa.Table) -> pa.Table:
         twice = repeated_starts(table["context"].to_pylist(), length)
@@ -193,27 +224,12 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             edges = np.nonzero(np.diff(flags.astype(np.int8), prepend=0, append=0))[0].reshape(-1, 2)
             rows += [(row, a, b - a) for a, b in edges.tolist()]
         row, skip, n = np.array(rows, np.int64).reshape(-1, 3).T
-        own = table.select([*key, "start"]).take(pa.array(row))
-        return pa.table([own["doc_id"], own["version"], pa.array(own["start"].to_numpy() + skip), pa.array(n)],
-                        [*key, "start", "n"])
-    partly = pieces.groupBy("task").applyInArrow(sort_group, T.StructType([id_field, *long("version", "start", "n")]))
+        own = table.select(["piece", "first"]).take(pa.array(row))
+        return pa.table([own["piece"], pa.array(own["first"].to_numpy() + skip), pa.array(n)], place)
+    found = found.union(suffixes.groupBy("task").applyInArrow(sort_group, T.StructType(long(*place))))
     wholly = runs.join(contexts.where("times > 1").select("kept", "whole"), ["kept", "whole"]).select(*key, "start", "n")
-    found = wholly.union(partly)
-    if crowded:
-        def hash_strings(batches):
-            for batch in batches:
-                for row, (text, wanted) in enumerate(zip(batch["text"].to_pylist(), batch["wanted"].to_pylist())):
-                    starts = np.concatenate([np.arange(w["start"], w["start"] + w["n"]) for w in wanted])
-                    hashes = [xxhash.xxh64_intdigest(text[a : a + length]) - (1 << 63) for a in starts.tolist()]
-                    owner = pa.array(np.full(len(starts), row))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(owner), batch["version"].take(owner), pa.array(starts),
-                         pa.array(np.repeat([w["times"] for w in wanted], [w["n"] for w in wanted])),
-                         pa.array(hashes, pa.int64())], [*key, "start", "times", "string"])
-        strings = stored(with_wanted(compared.where("crowded")).mapInArrow(
-            hash_strings, T.StructType([id_field, *long("version", "start", "times", "string")])), "strings")
-        twice = strings.groupBy("string").agg(F.sum("times").alias("times")).where("times > 1").select("string")
-        found = found.union(strings.join(twice, "string").select(*key, "start", F.lit(1).cast("long").alias("n")))
+    found = wholly.union(found.join(pieces.select("piece", *key, "start"), "piece").select(
+        *key, (F.col("start") + F.col("first")).alias("start"), found["n"]))
     repeated = found.groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
 
     def remove(batches):
