@@ -126,6 +126,19 @@ def stage_landed(spark: SparkSession, folder: str, staging: TableStore, tokens,
     return list(entries)
 
 
+def stage_as_landed(spark: SparkSession, path: str, staging: TableStore, table: str) -> DataFrame:
+    """Load a landed table with whatever columns its file has, in whatever order; returns the stored rows.
+
+    Columns that the table's schema declares get their declared types, others
+    stay text.  Empty text is NULL.
+    """
+    texts = read_csv(spark, path)
+    known = {f.name: f for f in source_schema(table).fields}
+    schema = StructType([known.get(c, StructField(c, StringType())) for c in texts.columns])
+    staging.replace(table, apply_declared_types(texts, schema, tokens=("",)))
+    return staging.read(table)
+
+
 def staged_counts(staging: TableStore, names) -> DataFrame:
     """Rows and NULL cells of each staged table."""
     parts = []
