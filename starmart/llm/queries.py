@@ -49,7 +49,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts, probability of good quality and verdict for every document."""
-    return quality.judge_quality(read_source(spark, root, "documents"), read_source(spark, root, "labels"))
+    judged = quality.judge_quality(read_source(spark, root, "documents"), read_source(spark, root, "labels"))
+    return judged.select("doc_id", *quality.BASE, "base_failed", "kept", "probability", "toxicity")
 
 
 def repeated_spans_removed(spark: SparkSession, root: str) -> DataFrame:
