@@ -47,7 +47,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._counted: dict[str, int] = {}  # rows of tables replaced by this object
+        self._counted: dict[str, tuple[list[str], int]] = {}  # files and rows of tables replaced by this object
 
     def _escaped(self, value: str) -> str:
         utils = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -65,6 +65,9 @@ class TableStore:
         found = [n for n in names_in(self.spark, folder) if n.startswith(f"{column}=")]
         return sorted(utils.unescapePathName(n[len(column) + 1:]) for n in found)
 
+    def _files(self, name: str) -> list[str]:
+        return [n for n in names_in(self.spark, self.path(name)) if not n.startswith("_")]
+
     def tables(self) -> list[str]:
         return self._values(self.root, TABLE)
 
@@ -90,7 +93,7 @@ class TableStore:
         rows = self._write(df, {TABLE: F.lit(name)})
         if not rows:
             self._empty(self.path(name), df)
-        self._counted[name] = rows
+        self._counted[name] = self._files(name), rows
         return rows
 
     def replace_parts(self, name: str, df: DataFrame, part: Column | str, parts: Sequence[str] | None = None) -> int:
@@ -139,10 +142,9 @@ class TableStore:
         return reader.parquet(*paths) if paths else self.read(name).limit(0)
 
     def rows(self, name: str) -> int:
-        """Rows of ``name``: as counted when this object wrote it, else from the files' footers."""
-        if name not in self._counted:
-            self._counted[name] = self.read(name).count()
-        return self._counted[name]
+        """Rows of ``name``: as counted when this object wrote its files, else from the files' footers."""
+        files, rows = self._counted.get(name, (None, 0))
+        return rows if files == self._files(name) else self.read(name).count()
 
     def mark(self, name: str, label: str) -> None:
         """Label the present content of ``name``; the label goes when the table is replaced."""

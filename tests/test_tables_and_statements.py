@@ -53,6 +53,12 @@ def test_a_later_store_frees_what_an_earlier_one_wrote(spark):
     files = [n for n in names_in(spark, TableStore(spark, root).path("t")) if n.endswith(".parquet")]
     assert len(files) == 1 and names_in(spark, root) == ["stored_table=t"]
     assert TableStore(spark, root).rows("t") == 3
+    store = TableStore(spark, root)
+    for n in (4, 5):
+        TableStore(spark, root).replace("t", spark.range(n))
+        assert store.rows("t") == n  # also when another store writes in between
+        store.replace("t", spark.range(7))
+        assert store.rows("t") == 7
 
 
 def test_append_creates_and_rejects_other_columns(spark):
