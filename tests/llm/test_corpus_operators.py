@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -314,6 +315,56 @@ def test_short_lines_recur_too(spark):
     assert got[0].text == rows[0][1] and all(got[i].text == f"own{WORDS[i]}\n\n}}" for i in range(1, 12))
 
 
+def plain_recurring(texts, least):
+    """The positions of lines to drop, by the same rules over all lines in plain Python."""
+    lines = {(i, at): line for i, t in texts for at, line in enumerate(t.split("\n")) if re.search(r"\w", line)}
+
+    def masked(line):
+        general = [("<*>" if re.search(r"[\d@/=_]", w) else w) for w in line.split(" ")]
+        return general if sum(any(c.isalpha() for c in w) for w in general) >= min(2, len(general) / 2) else line.split(" ")
+
+    def shared(keys):
+        holders = defaultdict(set)
+        for (i, _), key in keys:
+            holders[key].add(i)
+        return {key: min(own) for key, own in holders.items() if len(own) >= least}
+    whole = {at: tuple(masked(line)) for at, line in lines.items()}
+    common = shared(whole.items())
+    dropped = {at for at, key in whole.items() if key in common and common[key] != at[0]}
+    rest = {at: (len(w), w[:2], w) for at, w in whole.items() if w not in common and len(w) > 2}
+    leaves = shared((at, leaf[:2]) for at, leaf in rest.items())
+    rest = {at: leaf for at, leaf in rest.items() if leaf[:2] in leaves}
+    constant = shared((at, (leaf[:2], p, w)) for at, leaf in rest.items() for p, w in enumerate(leaf[2]))
+    general = {}
+    for at, leaf in rest.items():
+        words = tuple(w if (leaf[:2], p, w) in constant else None for p, w in enumerate(leaf[2]))
+        field = [p for p, w in enumerate(words) if w is None]
+        fixed = sum(w is not None and any(c.isalpha() for c in w) for w in words)
+        if field and field[-1] - field[0] == len(field) - 1 and fixed >= 2 * len(field):
+            general[at] = words
+    common = shared(general.items())
+    return dropped | {at for at, key in general.items() if common.get(key, at[0]) != at[0]}
+
+
+def test_names_in_a_shared_line_are_a_variable_field(spark):
+    names = "Anna Omar Mei Lars Ines Tariq Olga Juan Aiko Femi Noor Petra".split()
+    rows = [(i, f"Posted by {name}\nown{name} text") for i, name in enumerate(names)]
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[0].text == rows[0][1] and all(got[i].text == f"own{names[i]} text" for i in range(1, 12))
+
+
+def test_recurring_lines_agree_with_a_plain_version(spark):
+    draw = random.Random(11)
+    frames = ["posted by {} at noon", "posted by {} {} at {}", "see {} for more of {}", "page {} of the {} report", "{} {} {}", "{}"]
+    texts = [(i, "\n".join(draw.choice(frames).format(*(draw.choice([*WORDS, "12", "v1.5", "the"]) for _ in range(3)))
+                           for _ in range(draw.randrange(1, 9)))) for i in range(150)]
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(texts + texts[:9], "doc_id long, text string"), 6))
+    dropped = plain_recurring(texts, 6)
+    assert 50 < len(dropped)
+    for i, text in texts:
+        assert got[i].text == "\n".join(line for at, line in enumerate(text.split("\n")) if (i, at) not in dropped)
+
+
 def test_token_files_give_back_all_ids_in_order(spark, docs, empty):
     vocab, own = vocabulary(spark), None
     own = Encoder(vocab.value)
