@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,70 +18,78 @@ SLOT_ROWS = 100_000    # rows numbered by one task, on average
 
 @dataclass
 class Split:
-    """A node of the tree: rows whose position on ``dimension`` is at most ``at`` go to the first child."""
-    first: int
+    """A node of the tree: rows past ``split`` on its dimension move on by ``half`` of its shards."""
+    node: int                     # the first of its shards
     shards: int
     dimension: int = 0
-    at: int = 0
-    children: tuple[Split, Split] | None = None
+    split: int = 0
+    bits: int = 0                 # of the split point, as far as settled
+    wanted: float | None = None   # bytes still wanted from that range; at first unknown
 
-    def leaf(self) -> Column:
-        """The node reached by a row, named by its first shard."""
-        if not self.children:
-            return F.lit(self.first)
-        left, right = (c.leaf() for c in self.children)
-        return F.when(position(self.dimension) <= self.at, left).otherwise(right)
+    @property
+    def half(self) -> int:
+        return self.shards // 2
 
+    def children(self) -> list[Split]:
+        return [Split(self.node, self.half), Split(self.node + self.half, self.shards - self.half)]
 
-def position(dimension: int) -> Column:
-    """A row's place along a dimension; rows that are equal there are told apart by a hash."""
-    return F.shiftleft(F.col("at")[dimension], TIE_BITS) + F.col("tie")
 
+def joined(rows: DataFrame, level: list[Split], how: str = "inner") -> DataFrame:
+    """Rows with the split of their node, and their position along its dimension.
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A column as a number of the same order; of texts, the first six bytes count."""
-    if df.schema[name].dataType.typeName() == "string":
-        return F.conv(F.rpad(F.substring(F.hex(F.encode(name, "UTF-8")), 1, 12), 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
-
-
-def _widest(rows: DataFrame, dimensions: int) -> dict[int, int]:
-    """For each open node, the dimension in which its rows spread farthest."""
+    Rows that are equal there are told apart by a hash.  A level has fewer
+    splits than there are shards, so it is broadcast.
+    """
+    table = json.dumps([asdict(s) | {"half": s.half} for s in level])
+    kind = "array<struct<node int, shards int, half int, dimension int, split long, bits long, wanted double>>"
+    splits = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(table), kind)))
+    position = F.shiftleft(F.get("at", "dimension"), TIE_BITS) + F.col("tie")
+    return rows.join(F.broadcast(splits), "node", how).withColumn("position", position)
+
+
+def ranks(docs: DataFrame, name: str) -> DataFrame:
+    """The place of each distinct ``value`` of a column in their order, from 0."""
+    bits = 33  # of an increasing id, those below the partition's number
+    values = stored(docs.select(F.col(name).alias("value")).where("value is not null").distinct().orderBy("value")
+                    .withColumn("id", F.monotonically_increasing_id()), "values")
+    part = F.shiftright("id", bits).alias("part")
+    sizes = values.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    return (values.select("value", "id", part).join(F.broadcast(before), "part")
+            .select("value", (F.col("before") + F.col("id").bitwiseAND((1 << bits) - 1)).cast("double").alias("rank")))
+
+
+def _find_dimensions(rows: DataFrame, level: list[Split], dimensions: int) -> None:
+    """Set each node's dimension to the one in which its rows spread farthest."""
     spread = [F.max(F.col("at")[d]) - F.min(F.col("at")[d]) for d in range(dimensions)]
-    found = rows.groupBy("node").agg(F.array(*spread).alias("spread"))
-    return {r.node: max(range(dimensions), key=lambda d: r.spread[d]) for r in found.collect()}
+    found = {r.node: r.spread for r in joined(rows, level).groupBy("node").agg(F.array(*spread).alias("spread")).collect()}
+    for s in level:
+        s.dimension = max(range(dimensions), key=found.get(s.node, [0] * dimensions).__getitem__)
 
 
-def _weighted_medians(rows: DataFrame, open_nodes: dict[int, Split]) -> None:
+def _find_medians(rows: DataFrame, level: list[Split]) -> None:
     """Set each node's split point so that the first child gets its share of the bytes.
 
     Every pass sums bytes by the next bits of the position, within the range
     known so far, and keeps the range in which the share is reached.  Sums are
     made in the tasks first; one row per node reaches the driver.
     """
-    total_bits = COORDINATE_BITS + TIE_BITS
-    known = dict.fromkeys(open_nodes, (0, None))  # the bits settled, the bytes still wanted from that range
-    for low in range(total_bits - STEP_BITS, -1, -STEP_BITS):
-        own = F.lit(None).cast("long")
-        for node, split in open_nodes.items():
-            own = F.when(F.col("node") == node, position(split.dimension)).otherwise(own)
-        prefix = F.create_map(*(F.lit(x) for n, (bits, _) in known.items() for x in (n, bits)))[F.col("node")]
-        part = (rows.withColumn("own", own).where(F.shiftright("own", low + STEP_BITS) == prefix)
-                .groupBy("node", F.shiftright("own", low).alias("bits")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
-        w = Window.partitionBy("node").orderBy("bits")
-        sums = part.select("node", "bits", "size", "n", F.sum("size").over(w).alias("upto"),
-                           F.sum("size").over(Window.partitionBy("node")).alias("total"))
-        share = F.create_map(*(F.lit(x) for n, s in open_nodes.items() for x in (n, (s.shards // 2) / s.shards)))
-        wanted = F.create_map(*(F.lit(x) for n, (_, w_) in known.items() for x in (n, -1.0 if w_ is None else w_)))
-        goal = F.when(wanted[F.col("node")] < 0, F.col("total") * share[F.col("node")]).otherwise(wanted[F.col("node")])
+    nodes = {s.node: s for s in level}
+    for low in range(COORDINATE_BITS + TIE_BITS - STEP_BITS, -1, -STEP_BITS):
+        part = (joined(rows, level).where(F.shiftright("position", low + STEP_BITS) == F.col("bits"))
+                .groupBy("node", "wanted", (F.col("half") / F.col("shards")).alias("share"), F.shiftright("position", low).alias("own"))
+                .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
+        w = Window.partitionBy("node")
+        sums = part.withColumns({"upto": F.sum("size").over(w.orderBy("own")), "total": F.sum("size").over(w)})
+        goal = F.coalesce("wanted", F.col("total") * F.col("share"))
         chosen = (sums.withColumn("goal", goal).where("upto >= goal or upto = total")
-                  .groupBy("node").agg(F.min(F.struct("upto", "bits", "size", "n", "goal")).alias("x")))
+                  .groupBy("node").agg(F.min(F.struct("upto", "own", "size", "n", "goal")).alias("x")))
         found = chosen.collect()
         for r in found:
-            before = r.x.upto - r.x["size"]
-            known[r.node] = (r.x.bits, r.x.goal - before)
+            s, before = nodes[r.node], r.x.upto - r.x["size"]
+            s.bits, s.wanted = r.x.own, r.x.goal - before
             nearer = r.x.goal - before > r.x.upto - r.x.goal  # take the last range whole, or leave it out
-            open_nodes[r.node].at = ((r.x.bits + 1) << low) - 1 if nearer else (r.x.bits << low) - 1
+            s.split = ((r.x.own + 1) << low) - 1 if nearer else (r.x.own << low) - 1
         if all(r.x.n == 1 for r in found):
             break
 
@@ -92,7 +101,8 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
     A set of rows is split along the dimension in which it spreads farthest, at
     the weighted median of the text bytes, until its parts reach
     ``target_bytes`` (or there are ``shards`` of them).  Dimensions are names of
-    numeric or text columns, or ``size``; NULL comes first.  Only sums and the
+    numeric or text columns, or ``size``; texts count by their place in the order
+    of all distinct values, and NULL comes first.  Only sums and the
     tree reach the driver, and no row is shuffled to find the tree.
 
     Returns per row of ``docs``: ``doc_id``, ``size`` (UTF-8 bytes plus 8),
@@ -102,32 +112,36 @@ def kd_shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None =
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
     sized = docs.withColumn("size", size)
-    rows = stored(sized.select(
+    rows = sized.select(
         "doc_id", "size", F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_crc32"),
-        F.array(*(_as_number(sized, d) for d in dimensions)).alias("metadata"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS).alias("tie")), "metadata")
+        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS).alias("tie"),
+        *(F.col(name).alias(f"by_{d}") for d, name in enumerate(dimensions)))
+    for d, name in enumerate(dimensions):
+        if sized.schema[name].dataType.typeName() == "string":
+            rows = (rows.join(ranks(sized, name).withColumnRenamed("value", f"by_{d}"), f"by_{d}", "left")
+                    .drop(f"by_{d}").withColumnRenamed("rank", f"by_{d}"))
+    metadata = F.array(*(F.col(f"by_{d}").cast("double") for d in range(len(dimensions))))
+    rows = stored(rows.select("doc_id", "size", "text_crc32", "tie", metadata.alias("metadata")), "metadata")
     ends = rows.agg(F.count(F.lit(1)), F.sum("size"), *(
         f(F.col("metadata")[d]) for d in range(len(dimensions)) for f in (F.min, F.max))).first()
     count, total, ends = ends[0], ends[1] or 0, ends[2:]
     shards = shards or max(1, round(total / target_bytes))
     top = (1 << COORDINATE_BITS) - 2
-    scaled = F.array(*(
-        F.coalesce(F.floor((F.col("metadata")[d] - (lo or 0.0)) / ((hi or 0.0) - (lo or 0.0) or 1.0) * top) + 1, F.lit(0))
-        for d, (lo, hi) in enumerate(zip(ends[::2], ends[1::2]))))
-    rows = rows.withColumn("at", scaled)
-    root = Split(0, shards)
-    level = [root]
+
+    def coordinate(d: int, least: float | None, most: float | None) -> Column:
+        value, least = F.col("metadata")[d], least or 0.0
+        return F.coalesce(F.floor((value - least) / ((most or 0.0) - least or 1.0) * top) + 1, F.lit(0))
+    rows = rows.select("doc_id", "size", "text_crc32", "tie", F.lit(0).alias("node"), F.array(*(
+        coordinate(d, *ends[2 * d : 2 * d + 2]) for d in range(len(dimensions)))).alias("at"))
+    columns = rows.columns
+    level = [Split(0, shards)]
     while level := [s for s in level if s.shards > 1]:
-        placed = rows.withColumn("node", root.leaf()).where(F.col("node").isin([s.first for s in level]))
-        widest = _widest(placed, len(dimensions))
-        for s in level:
-            s.dimension = widest.get(s.first, 0)
-        _weighted_medians(placed, {s.first: s for s in level})
-        for s in level:
-            half = s.shards // 2
-            s.children = Split(s.first, half), Split(s.first + half, s.shards - half)
-        level = [c for s in level for c in s.children]
-    return numbered(rows.withColumn("shard", root.leaf()).select("doc_id", "size", "text_crc32", "shard", "tie"), count)
+        _find_dimensions(rows, level, len(dimensions))
+        _find_medians(rows, level)
+        moved = F.when(F.col("position") > F.col("split"), F.col("node") + F.col("half")).otherwise(F.col("node"))
+        rows = joined(rows, level, "left").withColumn("node", moved).select(columns)
+        level = [child for s in level for child in s.children()]
+    return numbered(rows.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"), "tie"), count)
 
 
 def numbered(rows: DataFrame, count: int) -> DataFrame:

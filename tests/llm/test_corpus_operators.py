@@ -116,6 +116,12 @@ def test_shards_are_even_and_slots_gapless(spark, docs, empty):
     assert sharding.kd_shards(empty, ["source"], shards=3).count() == 0
 
 
+def test_shards_follow_texts_that_share_a_long_start(spark):
+    rows = [(i, "abcdefgh", f"https://example.org/{'pq'[i % 2]}") for i in range(400)]
+    found = sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["source"], shards=2)
+    assert {(r.doc_id % 2, r.shard) for r in found.collect()} == {(0, 0), (1, 1)}
+
+
 def test_languages_of_mixed_and_odd_texts(spark, docs, empty):
     # Two made-up languages that differ in their syllables.
     speech = {"aa": ["bako", "tumi", "kora", "bami", "toku"], "zz": ["schel", "grent", "pflich", "strend", "blerch"]}
