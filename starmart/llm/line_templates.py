@@ -29,12 +29,6 @@ def n_words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
 
 
-def leaf(line: Column) -> Column:
-    """The line's leaf in the tree, by number of words and leading words; NULL if it has no further words."""
-    line = F.trim(line)
-    return F.when(n_words(line) > LEADING, F.xxhash64(n_words(line), F.substring_index(line, " ", LEADING)))
-
-
 def shared(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     """The values of ``key`` found in ``min_documents`` or more documents, with the ``first`` of these.
 
@@ -56,7 +50,7 @@ def flagged(at: Column) -> Column:
     return F.coalesce(F.getbit(F.col("flags")[F.shiftright(at, 6)], at.bitwiseAND(63)), F.lit(0)) == 1
 
 
-def counted_templates(texts: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
+def counted_templates(lines: DataFrame, min_documents: int) -> DataFrame:
     """Templates of ``lines`` whose variable words can't be told by their looks, such as names.
 
     Within a leaf, a word is constant if ``min_documents`` documents have it at
@@ -64,13 +58,9 @@ def counted_templates(texts: DataFrame, lines: DataFrame, min_documents: int) ->
     adjacent variable words and at least twice as many constant ones with a
     letter; other lines have none and are left out.
     """
-    crowded = stored(lines.where("leaf is not null").join(shared(lines, "leaf", min_documents), "leaf")
-                     .select("own", "at"), "crowded-lines")
-    flags = line_flags(crowded)
-    found = texts.join(flags, texts["own"].eqNullSafe(flags["own"])).select(
-        texts["own"], "flags", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(flagged(F.col("at")))
-    line = F.trim(masked(F.col("line")))
-    words = stored(found.select("own", "at", leaf(line).alias("leaf"), F.posexplode(F.split(line, " ")).alias("place", "word"))
+    lines = lines.where("leaf is not null")
+    words = stored(lines.join(shared(lines, "leaf", min_documents), "leaf")
+                   .select("own", "at", "leaf", F.posexplode(F.split("line", " ")).alias("place", "word"))
                    .withColumn("placed", F.struct("leaf", "place", "word")), "words")
     constant = shared(words, "placed", min_documents).select("placed", F.lit(True).alias("constant"))
     word = F.struct("place", F.when(F.col("constant"), F.col("word")).alias("word"))
@@ -87,8 +77,8 @@ def counted_templates(texts: DataFrame, lines: DataFrame, min_documents: int) ->
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """Drop lines whose template occurs in ``min_documents`` or more documents, but for its first document.
 
-    Lines are first compared with numbers, dates, links and the like made
-    alike.  Those left over are sorted into a tree by number of words and
+    Lines are first compared without indentation, and with numbers, dates,
+    links and the like made alike.  Those left over are sorted into a tree by number of words and
     leading words, where counts over all documents tell constant words from
     variable ones (:func:`counted_templates`): "Posted by Anna" and "Posted by
     Omar" are one template.
@@ -103,14 +93,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     counted and never the first; repeated rows are treated alike.
     """
     own = F.struct("doc_id", F.xxhash64("text").alias("version"))
-    texts = docs.where("text is not null").select(own.alias("own"), "text")
     line = F.col("line")
-    marked = stored(texts.select("own", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-                    .where(line.rlike(r"[\p{L}\p{N}]")).select("own", "at", masked(line).alias("line"))
-                    .select("own", "at", leaf(line).alias("leaf"),
-                            F.xxhash64(n_words(line), line).alias("template")), "templates")
+    leaf = F.when(F.col("n") > LEADING, F.xxhash64("n", F.substring_index(line, " ", LEADING)))
+    marked = stored(docs.where("text is not null")
+                    .select(own.alias("own"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+                    .where(line.rlike(r"[\p{L}\p{N}]")).select("own", "at", F.trim(line).alias("line"))
+                    .select("own", "at", masked(line).alias("line")).withColumn("n", n_words(line))
+                    .select("own", "at", "line", leaf.alias("leaf"), F.xxhash64("line").alias("template")), "templates")
     recurring = shared(marked, "template", min_documents)
-    others = counted_templates(texts, marked.join(recurring, "template", "left_anti"), min_documents)
+    others = counted_templates(marked.join(recurring, "template", "left_anti"), min_documents)
     others = stored(others, "counted-templates")
     dropped = (marked.join(recurring, "template").select("own", "at", "first")
                .union(others.join(shared(others, "template", min_documents), "template").select("own", "at", "first"))
