@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 GRAM = 8                   # bytes in a q-gram, at most eight
 BLOCK_BYTES = 16_000_000   # benchmark text compared in one pass over the documents
+HITS = 1 << 20             # shared q-grams spelled out at once
 MIX, TABLE_BITS = np.uint64(0x9E3779B97F4A7C15), 22
 
 
@@ -46,7 +47,7 @@ class Matcher:
 
     def __init__(self, items: list[tuple[int, bytes]], edit_share: float):
         self.items = [(i, t) for i, t in items if len(t) >= GRAM]
-        sizes = np.array([len(t) for _, t in self.items], np.int64)
+        self.sizes = sizes = np.array([len(t) for _, t in self.items], np.int64)
         # An edit changes at most GRAM q-grams, so this many are left in any match.
         self.budget = np.minimum(sizes * edit_share, (sizes - GRAM) // GRAM).astype(np.int64)
         self.least = sizes - GRAM + 1 - self.budget * GRAM
@@ -59,12 +60,41 @@ class Matcher:
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[(self.values * MIX) >> np.uint64(64 - TABLE_BITS)] = True
 
+    def full_bands(self, at: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Bands of diagonals in which an item shares enough q-grams with a text, as ``item << 40 | band + (1 << 32)``.
+
+        ``at`` and ``slot`` are the places of the text's q-grams that items have,
+        and which ones.  A common phrase may stand in many items, so pairs are
+        spelled out :data:`HITS` at a time, and bands that the text has passed
+        are settled.  Memory thus depends on the items, not on the text.
+        """
+        times = self.times[slot]
+        ends = np.cumsum(times)
+        starts = ends - times
+        cells, counts, full = np.empty(0, np.int64), np.empty(0, np.int64), []
+        for low in range(0, int(ends[-1]), HITS):
+            part = slice(np.searchsorted(ends, low, "right"), np.searchsorted(starts, low + HITS))
+            skipped = np.maximum(low - starts[part], 0)
+            n = np.minimum(times[part], low + HITS - starts[part]) - skipped
+            hit = np.repeat(self.first[slot[part]] + skipped - np.cumsum(n) + n, n) + np.arange(n.sum())
+            item = self.owner[hit]
+            band = (np.repeat(at[part], n) - self.place[hit]) // (self.budget[item] + 1) + (1 << 32)
+            new, more = np.unique(np.concatenate([item << 40 | band, item << 40 | band - 1]), return_counts=True)
+            cells, own = np.unique(np.concatenate([cells, new]), return_inverse=True)
+            counts = np.bincount(own, np.concatenate([counts, more])).astype(np.int64)
+            item, band = cells >> 40, (cells & (1 << 40) - 1) - (1 << 32)
+            passed = (band + 2) * (self.budget[item] + 1) + self.sizes[item] <= at[part][-1]
+            passed |= low + HITS >= ends[-1]
+            full.append(cells[passed & (counts >= self.least[item])])
+            cells, counts = cells[~passed], counts[~passed]
+        return np.sort(np.concatenate(full))
+
     def matches(self, text: bytes) -> list[tuple[int, int, int]]:
         """``(item_id, edits, start)`` of the items that occur in a plain text within their edit budget.
 
         Shared q-grams are counted in bands of diagonals that overlap by half;
         a match strays over no more diagonals than it has edits, so it lies in
-        one band.  Bands with enough q-grams are verified by alignment.
+        one band.  Bands with enough different q-grams are verified by alignment.
         """
         own = grams(text)
         at = np.nonzero(self.table[(own * MIX) >> np.uint64(64 - TABLE_BITS)])[0]
@@ -72,23 +102,17 @@ class Matcher:
             return []
         slot = np.minimum(np.searchsorted(self.values, own[at]), len(self.values) - 1)
         same = self.values[slot] == own[at]
-        at, slot = at[same], slot[same]
-        times = self.times[slot]
-        hit = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.owner[hit]
-        diagonal = np.repeat(at, times) - self.place[hit]
-        half = self.budget[item] + 1
-        band = diagonal // half
-        cells, counts = np.unique(np.concatenate([item << 40 | band + (1 << 32), item << 40 | band - 1 + (1 << 32)]),
-                                  return_counts=True)
+        if not same.any():
+            return []
         found: dict[int, tuple[int, int]] = {}
-        for cell in cells[counts >= self.least[cells >> 40]].tolist():
+        for cell in self.full_bands(at[same], slot[same]).tolist():
             n = cell >> 40
             budget, (item_id, pattern) = int(self.budget[n]), self.items[n]
-            start = (cell & (1 << 40) - 1) - (1 << 32)
-            low = start * (budget + 1)
-            shared = self.place[hit[(item == n) & (band >= start) & (band <= start + 1)]]
-            if len(np.unique(shared)) >= self.least[n] and (n not in found or found[n][0] > 0):
+            low = ((cell & (1 << 40) - 1) - (1 << 32)) * (budget + 1)
+            if n in found and found[n][0] == 0:
+                continue
+            near = own[max(low, 0) : low + 2 * (budget + 1) + len(pattern)]
+            if np.isin(grams(pattern), near).sum() >= self.least[n]:
                 edits = edits_within(pattern, text, low - budget, low + 3 * budget + 1)
                 if edits <= budget and (n not in found or edits < found[n][0]):
                     found[n] = edits, max(low, 0)
@@ -103,6 +127,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
     begins in the text without its extra white space.  The benchmark is sent to
     the tasks in blocks of bounded size, each compared with every whole text.
 
+    Items under 40 bytes may have fewer edits than that: as many as leave eight
+    bytes in a row unchanged wherever they fall.
     Items with fewer than eight bytes, or NULL, match nothing, as do NULL and
     empty texts; repeated rows of ``docs`` match each; a repeated item is listed
     each time; other columns are ignored.

@@ -265,6 +265,36 @@ def test_benchmark_items_are_found_despite_edits(spark, docs, empty):
     assert decontamination.benchmark_matches(own, items.limit(0)).count() == 0
 
 
+def fewest_edits(item, text):
+    """Fewest edits that turn ``item`` into any part of ``text``, over all places."""
+    cost = [0] * (len(text) + 1)
+    for i, char in enumerate(item, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(cost[j - 1] + (char != other), cost[j] + 1, new[-1] + 1))
+        cost = new
+    return min(cost)
+
+
+@pytest.mark.parametrize("hits", [7, 300, 1 << 20])
+def test_benchmark_matches_agree_with_a_search_of_all_places(monkeypatch, hits):
+    monkeypatch.setattr(decontamination, "HITS", hits)
+    draw = random.Random(hits)
+    items = [(i, prose(i, draw.randrange(9, 16)).encode()) for i in range(12)] + [(12, b"abab " * 12)]
+    matcher, matched = decontamination.Matcher(items, 0.1), 0
+    for seed in range(25):
+        text = bytearray(b" ".join([prose(100 + seed, 10).encode(), draw.choice(items)[1], b"abab " * draw.randrange(14),
+                                    draw.choice(items)[1], prose(200 + seed, 5).encode()]))
+        for _ in range(draw.randrange(16)):
+            at = draw.randrange(len(text))
+            text[at : at + draw.randrange(2)] = draw.choice([b"", b"q", b"z"])
+        least = {i: fewest_edits(item, bytes(text)) for i, item in items}
+        want = {i: n for i, n in least.items() if n <= len(dict(items)[i]) // 10}
+        assert {i: n for i, n, _ in matcher.matches(bytes(text))} == want
+        matched += len(want)
+    assert matched > 20
+
+
 def test_first_fit_matches_a_plain_search():
     draw = random.Random(4)
     sizes = sorted((draw.randint(1, 100) for _ in range(300)), reverse=True)
