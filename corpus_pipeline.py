@@ -15,7 +15,7 @@ from starmart.llm.language import UNKNOWN, identify_languages
 from starmart.llm.line_templates import drop_recurring_lines
 from starmart.llm.packing import pack_documents
 from starmart.llm.simhash import simhash_components
-from starmart.llm.storage import stored
+from starmart.llm.storage import stored, temporary_tables
 from starmart.llm.tokens import vocabulary
 from starmart.session import read_source
 
@@ -28,11 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many documents share, and documents that have no other lines."""
-    shortened = drop_recurring_lines(docs).where("n_dropped = 0 or n_dropped < n_lines")
-    if "n_chars" in docs.columns:
-        shortened = shortened.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return shortened.select(docs.columns)
+    """Drop lines that many documents share, and documents that have no other lines with a letter or digit."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    shortened = (drop_recurring_lines(docs.select("doc_id", "text", others))
+                 .where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")))
+    columns = {c: F.col("others").getField(c) for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return shortened.select(*(c.alias(name) for name, c in columns.items()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; each one's result is written and read again."""
+    """Apply all stages to the documents under ``sf_dir``; each one's result is written and read again.
+
+    Only the last result stays in the shared folder.
+    """
     docs = read_source(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with temporary_tables(spark) as free:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            free()
     return docs
