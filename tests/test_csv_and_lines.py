@@ -1,11 +1,14 @@
 """The CSV dialect, NULL tokens, strict typing, inference and text-line parsing."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.jobs.elt import read_landed_typed
+from starmart.plans.schemas import source_schema
 from starmart.session import fresh_dir
 from starmart.sources.csv import (
     NULL_TOKENS,
@@ -90,3 +93,22 @@ def test_field_values_count_null_tokens_per_column(spark):
     assert counts == {("a.csv", "id"): (0, 3), ("a.csv", "na,me"): (2, 3), ("a.csv", "flag"): (2, 3),
                       ("b.csv", "k"): (1, 2)}
     assert "" in NULL_TOKENS and " null" not in NULL_TOKENS
+
+
+def test_parsing_code_of_the_widest_table_is_short_enough_to_be_compiled(spark):
+    folder = fresh_dir(spark, "landed")
+    write_csv(spark.createDataFrame([], source_schema("flight_bookings")), folder)
+    typed = read_landed_typed(spark, folder, "flight_bookings", ("",))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", typed._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_integers_and_dates_in_unusual_texts(spark):
+    schema = StructType.fromDDL("n bigint, d date")
+    texts = spark.createDataFrame([("+5", "2024-02-29"), ("007.00", "0001-01-01"), ("-0", None)], "n string, d string")
+    days = apply_declared_types(texts, schema).selectExpr("n", "string(d)").collect()
+    assert [tuple(r) for r in days] == [(5, "2024-02-29"), (7, "0001-01-01"), (0, None)]
+    for n, d in ((" 5", None), ("5.1", None), ("9" * 19, None), (None, "2024-2-29"), (None, "2023-02-29"), (None, "0000-01-01")):
+        with pytest.raises(Exception, match="malformed date|cannot read column n"):
+            apply_declared_types(spark.createDataFrame([(n, d)], "n string, d string"), schema).collect()
