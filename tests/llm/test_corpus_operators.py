@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starmart.llm import (components, decontamination, language, line_templates, packing, quality, secret_scan, sharding,
-                          simhash, substrings, token_files)
+                          simhash, storage, substrings, token_files)
 from starmart.llm.tokens import Encoder, vocabulary
 from starmart.session import fresh_dir
 
@@ -417,3 +417,23 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, empty):
 def test_numbers_of_every_width_round_trip():
     ids = np.concatenate([np.arange(70_000), np.zeros(9), [2**24 + 5]]).astype("<u4")
     assert (token_files.decode_ids(*token_files.encode_ids(ids), len(ids)) == ids).all()
+
+
+def test_constant_words_are_looked_up_without_a_shuffle(spark):
+    rows = [(i, f"Posted by {name} in the garden") for i, name in enumerate(WORDS)]
+    own = F.struct("doc_id", F.xxhash64("line").alias("version")).alias("own")
+    lines = spark.createDataFrame(rows, "doc_id long, line string").select(own, F.lit(0).alias("at"), "line", F.lit(6).alias("leaf"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = line_templates.counted_templates(lines, 10)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        templates = found.select("template").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert templates == 1 and found.count() == len(WORDS)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_intermediate_tables_are_stored_compactly(spark):
+    assert all(f.endswith(".zstd.parquet") for f in storage.stored(spark.range(9), "numbers").inputFiles())
