@@ -167,6 +167,27 @@ def test_forward_backward_matches_all_label_sequences():
     assert np.allclose(chance, want) and np.allclose(pairs, want_pairs)
 
 
+def test_labels_without_counted_moves_are_the_same():
+    draw = np.random.default_rng(1)
+    scores, moves, starts = draw.normal(size=(900, 3)), draw.normal(size=(3, 3)), draw.random(900) < 0.1
+    chance, _ = language.forward_backward(scores, starts, moves)
+    alone, pairs = language.forward_backward(scores, starts, moves, count_moves=False)
+    assert np.array_equal(alone, chance) and not pairs.any()
+
+
+def test_new_words_are_scored_together(monkeypatch):
+    monkeypatch.setattr(language, "SCORED_AT_ONCE", 4)
+    model = language.train([("aa", prose(1, 40)), ("bb", "schel grent pflich strend " * 10)])
+    scores = language.Scores(model)
+    numbers = [scores[w] for w in ["12", *WORDS, "Alpha,", "!"]]
+    assert numbers[0] == numbers[-1] == 0 and numbers[1] == numbers[-2]
+    table = scores.table()
+    assert len(table) == len(WORDS) + 1 and not table[0].any()
+    for word, number in zip(WORDS, numbers[1:]):
+        assert np.allclose(table[number], model.weights[language.features(word, model.lexicon)].sum(0), atol=1e-5)
+    assert scores["omega"] == len(table) and len(scores.table()) == len(table) + 1
+
+
 def test_quality_counts_and_verdicts(spark, docs, empty):
     text = b"a b c a b c\n#x | y\n#x | y\n\n a\xc3\xa9"
     assert quality.rule_counts(text) == (13, 16, 4, 1, 12)
