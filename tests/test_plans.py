@@ -33,6 +33,12 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     assert "ReadSchema: struct<airline_id:bigint,price:bigint>" in scan
 
 
+def test_only_tables_in_few_partitions_are_spread(spark):
+    from starmart.operators.partitioning import spread
+    assert spread(spark.range(0, 80, 1, 7), 8).rdd.getNumPartitions() == 7
+    assert spread(spark.range(0, 80, 1, 4), 8).rdd.getNumPartitions() == 8
+
+
 def test_lookup_on_a_hot_key_is_split_when_not_broadcast(spark):
     from pyspark.sql import functions as F
 
