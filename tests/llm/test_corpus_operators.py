@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starmart.llm import (components, decontamination, language, line_templates, packing, quality, secret_scan, sharding,
-                          simhash, storage, substrings, token_files)
+                          simhash, storage, substrings, token_files, tokens)
 from starmart.llm.tokens import Encoder, vocabulary
 from starmart.session import fresh_dir
 
@@ -337,6 +337,26 @@ def test_encoder_gives_the_tokenizers_ids(spark):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_have_the_tokenizers_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "AT_ONCE", 5000)
+    vocab, draw = vocabulary(spark).value, random.Random(6)
+    parts = [*"abZ'’ \n\t\r\x0b\x1c\x1f09.,-é²Ⅷ漢\xa0\u3000\x85\u2003\u0301_¡٣", "'s", "'ll", "  ", "\n\n", " Of", "the", "😀"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(10_000)] + ["a<|endoftext|> b", None, ""]
+    plain, got = Tokenizer.from_str(vocab), list(Encoder(vocab).encode_all(texts))
+    assert len(got) == len(texts)
+    for text, ids in zip(texts, got):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_of_many_texts_is_encoded_once(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 0)
+    own, asked = Encoder(vocabulary(spark).value), []
+    tokenize = own.tokenize
+    monkeypatch.setattr(own, "tokenize", lambda word: asked.append(word) or tokenize(word))
+    assert len(list(own.encode_all(prose(i, 50) for i in range(100)))) == 100
+    assert len(asked) == len(set(asked)) <= 2 * len(WORDS)  # at the start of a text, and after a space
+
+
 def test_packed_pieces_hold_every_id_once(spark, docs, empty):
     vocab = vocabulary(spark)
     rows = packing.pack_documents(docs, vocab, length=256, end_id=0, group_documents=6).collect()
